@@ -68,7 +68,7 @@ def fits_broadcast(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
     """True when the optimizer's size estimate of ``df`` is below ``max_bytes``."""
     try:
         size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-        return int(size.toString()) <= max_bytes
+        return int(str(size)) <= max_bytes
     except Exception:
         return False
 
