@@ -186,3 +186,49 @@ def resume_collection(
     if cap - kept == 0:
         posts = posts.limit(0)
     return posts.withColumn("position", (F.col("position") + F.lit(kept)).cast("int"))
+
+
+def collect_by_pages(
+    statuses: DataFrame,
+    instance: str = DEFAULT_INSTANCE,
+    hashtag: str = DEFAULT_HASHTAG,
+    cap: int = DEFAULT_CAP,
+    page_size: int = DEFAULT_PAGE_SIZE,
+    threshold: int = MIN_LENGTH,
+) -> tuple[DataFrame, DataFrame]:
+    """Collection page by page: the posts, and the cursor and kept count after each page read.
+
+    Page n holds raw timeline positions page_size*(n-1)+1 .. page_size*n.
+    Reading stops after the first page at which the kept rows reach ``cap``;
+    the posts are the first ``cap`` kept rows with their raw position, page
+    and the cursor after their page (the id of the page's last raw row).
+    """
+    from fedipost.operators.ordering import with_global_position
+
+    rows = select_timeline(statuses, instance, hashtag).select(
+        "id", "fetched_at", "content", (stripped_length("content") > threshold).alias("kept")
+    )
+    placed = with_global_position(rows, timeline_order(), "raw_position").withColumn(
+        "page_no", F.ceil(F.col("raw_position") / page_size).cast("int")
+    )
+    pages = placed.groupBy("page_no").agg(
+        F.max_by("id", "raw_position").alias("cursor_after"),
+        F.count(F.when(F.col("kept"), 1)).alias("kept_on_page"),
+    )
+    running = Window.orderBy("page_no").rowsBetween(Window.unboundedPreceding, 0)
+    pages = pages.select(
+        "page_no", "cursor_after", F.least(F.sum("kept_on_page").over(running), F.lit(cap)).alias("kept_total")
+    )
+    posts = (
+        placed.where("kept")
+        .orderBy("raw_position")
+        .limit(cap)
+        .select("raw_position", F.col("id").alias("post_id"), "page_no",
+                collected_text("content").alias("sentiment_text"))
+    )
+    posts = posts.join(F.broadcast(pages.select("page_no", "cursor_after")), "page_no").select(
+        "raw_position", "post_id", "page_no", "cursor_after", "sentiment_text"
+    )
+    last_page = posts.agg(F.max("page_no").alias("m"))
+    read = pages.join(F.broadcast(last_page), F.col("page_no") <= F.col("m")).drop("m")
+    return posts, read

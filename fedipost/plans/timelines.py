@@ -358,3 +358,28 @@ FROM t a JOIN t b ON a.id = b.id AND a.tag < b.tag
 GROUP BY a.tag, b.tag
 """
 )
+
+
+def collect_by_pages(spark: SparkSession, base: str, cursor_path: str | None = None) -> DataFrame:
+    """Posts collected page by page, with their page and the cursor after it.
+
+    The cursor and kept count after every page read are saved as a table
+    (under ``cursor_path``, or a fresh folder), the state a restart resumes from.
+    """
+    from fedipost.session import fresh_dir
+
+    posts, pages = C.collect_by_pages(_statuses(spark, base))
+    pages.write.mode("errorifexists").parquet(cursor_path or fresh_dir(spark, "page-cursors"))
+    return posts.withColumn("raw_position", F.col("raw_position").cast("bigint"))
+
+
+COLLECT_BY_PAGES_SQL = f"""
+WITH t AS (
+  SELECT id, content, row_number() OVER (ORDER BY {ID_NUMBER_SQL} DESC NULLS LAST, fetched_at) AS raw_position,
+         length({STRIPPED_SQL}) > 30 AS kept, {COLLECTED_SQL} AS sentiment_text
+  FROM statuses WHERE lower(instance) = 'social.example' AND lower(hashtag) = 'gulfcrisis'),
+p AS (SELECT *, CAST(ceil(raw_position / 50) AS INTEGER) AS page_no FROM t),
+c AS (SELECT page_no, arg_max(id, raw_position) AS cursor_after FROM p GROUP BY page_no)
+SELECT CAST(p.raw_position AS BIGINT) AS raw_position, p.id AS post_id, p.page_no, c.cursor_after, p.sentiment_text
+FROM (SELECT * FROM p WHERE kept ORDER BY raw_position LIMIT 2000) p JOIN c USING (page_no)
+"""
