@@ -10,12 +10,8 @@ trigger.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from fedipost.functions import labels as L
 from fedipost.functions import text as T
@@ -104,41 +100,35 @@ def latest_counts(spark: SparkSession, sink: str) -> DataFrame:
     return allc.join(newest, "batch").select("subject_tag", "posts")
 
 
-FIRST_SEEN_SCHEMA = "id STRING, hashtag STRING, fetched_at TIMESTAMP, content STRING"
-SEEN_STATE_SCHEMA = "first_fetched_at TIMESTAMP"
-
-
-def _first_arrival(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.hasTimedOut:
-        state.remove()
-        return
-    frames = [b for b in batches if len(b)]
-    if state.exists or not frames:
-        return
-    rows = pd.concat(frames)
-    first = rows.sort_values("fetched_at", kind="stable").head(1)
-    state.update((first["fetched_at"].iloc[0].to_pydatetime(),))
-    # Forget the id once the watermark is 30 days past its first arrival.
-    state.setTimeoutTimestamp(int(first["fetched_at"].iloc[0].timestamp() * 1000) + 30 * 86_400_000)
-    yield first[["id", "hashtag", "fetched_at", "content"]]
-
-
 def dedupe_statuses_stream(spark: SparkSession, source: str, sink: str, checkpoint: str, schema,
                            files_per_batch: int | None = None) -> None:
     """Pass on each status id once, at its first arrival; re-fetches and repeats are dropped.
 
-    Remembered ids are bounded by a 30-day watermark on fetched_at.
+    Each micro-batch keeps the earliest copy of every id it holds (a partial
+    aggregation, so a hot id collapses on every mapper), then drops ids the
+    sink already passed on within the last 30 days of fetched_at: the sink
+    itself is the remembered state, bounded by that window.  A batch writes
+    to ``sink/batch=<id>``, so a replayed batch replaces its own output.
     """
     statuses = stream_files(spark, source, schema, files_per_batch=files_per_batch)
-    firsts = (
-        statuses.select("id", "hashtag", "fetched_at", "content")
-        .withWatermark("fetched_at", WATERMARK)
-        .groupBy("id")
-        .applyInPandasWithState(
-            _first_arrival, FIRST_SEEN_SCHEMA, SEEN_STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
-        )
-    )
-    run_available(firsts.writeStream.format("parquet").outputMode("append").option("path", sink), checkpoint)
+    rows = statuses.select("id", "hashtag", "fetched_at", "content")
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        firsts = batch.groupBy("id").agg(
+            F.min(F.struct("fetched_at", "hashtag", "content")).alias("f")
+        ).select("id", "f.hashtag", "f.fetched_at", "f.content")
+        try:
+            seen = spark.read.parquet(sink).where(F.col("batch") < batch_id)
+        except Exception:
+            seen = None
+        if seen is not None:
+            horizon = batch.agg(F.min("fetched_at")).first()[0]
+            if horizon is not None:
+                seen = seen.where(F.col("fetched_at") >= F.lit(horizon) - F.expr(f"INTERVAL {WATERMARK}"))
+            firsts = firsts.join(seen.select("id"), "id", "left_anti")
+        firsts.write.mode("overwrite").parquet(f"{sink}/batch={batch_id:012d}")
+
+    run_available(rows.writeStream.outputMode("append").foreachBatch(publish), checkpoint)
 
 
 def hourly_counts_stream(spark: SparkSession, source: str, sink: str, checkpoint: str, schema,
