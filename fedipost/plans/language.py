@@ -95,12 +95,12 @@ def translated_posts(spark: SparkSession, base: str) -> DataFrame:
     posts = spread(table(spark, base, "post_exports"))
     labelled = G.with_language(posts, fitted_profiles(spark, base), POST_KEY, "sentiment_text", "lang")
     cache = R.resolve_translations(table(spark, base, "translation_replies")).where("succeeded").select(
-        F.col("request_key").alias("_key"), F.col("translated").alias("_translation")
+        F.col("request_key").alias("_key"), F.col("translated").alias("_translation"), F.lit(True).alias("_hit")
     )
     wants = (F.col("lang") != "en") & F.col("sentiment_text").isNotNull()
     keyed = labelled.withColumn("_key", F.when(wants, L.text_key("sentiment_text")))
     joined = keyed.join(cache, "_key", "left")
-    hit = F.col("_translation").isNotNull()
+    hit = F.coalesce(F.col("_hit"), F.lit(False))
     return joined.select(
         *[c for c in POST_COLUMNS if c != "sentiment_text"],
         "lang",
