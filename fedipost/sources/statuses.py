@@ -42,17 +42,15 @@ def read_statuses(
         return reader.schema(STATUS_SCHEMA).option("mode", "FAILFAST").json(path).select(*STATUS_COLUMNS)
     schema = STATUS_SCHEMA + f", {CORRUPT} STRING"
     raw = reader.schema(schema).option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT).json(path)
-    # A query on the corrupt-record column alone must read a materialized copy.
-    raw = raw.persist()
     raw.where(F.col(CORRUPT).isNotNull()).select(
-        F.col("_metadata.file_path").alias("file"), F.col(CORRUPT).alias("text")
-    ).write.mode("overwrite").parquet(quarantine_path)
+        F.col("_metadata.file_path").alias("file"), F.col("id"), F.col(CORRUPT).alias("text")
+    ).write.mode("errorifexists").parquet(quarantine_path)
     return raw.where(F.col(CORRUPT).isNull()).select(*STATUS_COLUMNS)
 
 
 def write_statuses(statuses: DataFrame, path: str, by_timeline: bool = False) -> None:
     """Save statuses as JSON Lines, optionally in instance=/hashtag= folders."""
-    w = statuses.write.mode("overwrite").option("timestampFormat", TIMESTAMP_FORMAT)
+    w = statuses.write.mode("errorifexists").option("timestampFormat", TIMESTAMP_FORMAT)
     if by_timeline:
         w = w.partitionBy("instance", "hashtag")
     w.json(path)
