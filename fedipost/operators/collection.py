@@ -1,10 +1,10 @@
 """Timeline collection: selecting a timeline, paging, length filter and caps.
 
 A timeline is read newest first: id as a number descending, equal ids by
-fetched_at ascending.  Ordered limits become ``TakeOrderedAndProject`` (each
-task keeps its own top rows, one small merge), and per-timeline caps use a
-ranked window that Spark limits per group before the shuffle, so no task ever
-sorts a whole timeline.
+fetched_at ascending.  Pages are ordered limits (``TakeOrderedAndProject``:
+each task keeps its own top rows, one small merge).  Caps per timeline rank
+in two steps, first inside hash buckets of each timeline and then over the
+bucket survivors, so no task ever sorts a whole (possibly very hot) timeline.
 """
 
 from __future__ import annotations
@@ -74,6 +74,29 @@ def collected_text(content: Column | str = "content") -> Column:
     return T.flatten_newlines(T.strip_markup(content))
 
 
+# Buckets a group is spread over before its newest rows are ranked.
+TOP_N_BUCKETS = 64
+
+
+def top_n_per_group(
+    df: DataFrame, group_cols: list[str], order: list[Column], n: int, rank_name: str,
+    salt_cols: list[str] = ("id", "fetched_at"),
+) -> DataFrame:
+    """The first ``n`` rows of each group in ``order``, ranked from 1, without one task per group.
+
+    First each group is split into buckets by a hash of ``salt_cols`` and the
+    top ``n`` of every bucket is kept, so a hot group is ranked by many tasks;
+    then the at most ``buckets * n`` survivors of a group are ranked together.
+    Identical rows hash to one bucket, so repeats keep separate ranks.
+    """
+    salted = df.withColumn("_bucket", F.pmod(F.xxhash64(*salt_cols), F.lit(TOP_N_BUCKETS)))
+    first = Window.partitionBy(*group_cols, "_bucket").orderBy(*order)
+    survivors = salted.withColumn("_r", F.row_number().over(first)).where(F.col("_r") <= n)
+    second = Window.partitionBy(*group_cols).orderBy(*order) if group_cols else Window.orderBy(*order)
+    ranked = survivors.withColumn(rank_name, F.row_number().over(second)).where(F.col(rank_name) <= n)
+    return ranked.drop("_bucket", "_r").withColumn(rank_name, F.col(rank_name).cast("int"))
+
+
 def timeline_page(
     statuses: DataFrame,
     instance: str = DEFAULT_INSTANCE,
@@ -102,12 +125,22 @@ def timeline_page(
 
 def cap_posts(statuses: DataFrame, n: int = DEFAULT_CAP, threshold: int = MIN_LENGTH) -> DataFrame:
     """The newest ``n`` kept rows of each (instance, hashtag) timeline, ranked from 1."""
-    kept = filter_min_length(statuses, threshold)
-    w = Window.partitionBy("instance", "hashtag").orderBy(*timeline_order())
-    return (
-        kept.select("instance", "hashtag", "id", "fetched_at", F.row_number().over(w).alias("rank"))
-        .where(F.col("rank") <= n)
-        .select("instance", "hashtag", F.col("rank").cast("int").alias("rank"), "id", "fetched_at")
+    kept = filter_min_length(statuses, threshold).select("instance", "hashtag", "id", "fetched_at")
+    ranked = top_n_per_group(kept, ["instance", "hashtag"], timeline_order(), n, "rank")
+    return ranked.select("instance", "hashtag", "rank", "id", "fetched_at")
+
+
+def _post_columns(kept: DataFrame) -> DataFrame:
+    return kept.select(
+        "instance",
+        "hashtag",
+        F.col("id").alias("post_id"),
+        "id",
+        "fetched_at",
+        "created_at",
+        F.col("account.username").alias("username"),
+        collected_text("content").alias("sentiment_text"),
+        "url",
     )
 
 
@@ -122,38 +155,19 @@ def collect_timeline(
 
     Nothing is deduplicated; repeated rows and ids each take a position.
     """
-    kept = filter_min_length(select_timeline(statuses, instance, hashtag), threshold)
-    w = Window.orderBy(*timeline_order())
-    ranked = kept.select(
-        F.row_number().over(w).alias("position"),
-        F.col("id").alias("post_id"),
-        "created_at",
-        F.col("account.username").alias("username"),
-        collected_text("content").alias("sentiment_text"),
-        "url",
-    ).where(F.col("position") <= cap)
-    return ranked.withColumn("position", F.col("position").cast("int"))
+    kept = _post_columns(filter_min_length(select_timeline(statuses, instance, hashtag), threshold))
+    ranked = top_n_per_group(kept, [], timeline_order(), cap, "position")
+    return ranked.select("position", "post_id", "created_at", "username", "sentiment_text", "url")
 
 
 def collect_all_timelines(
     statuses: DataFrame, cap: int = DEFAULT_CAP, threshold: int = MIN_LENGTH
 ) -> DataFrame:
     """collect_timeline for every (instance, hashtag) pair at once."""
-    kept = filter_min_length(statuses, threshold)
-    w = Window.partitionBy("instance", "hashtag").orderBy(*timeline_order())
-    return (
-        kept.select(
-            "instance",
-            "hashtag",
-            F.row_number().over(w).alias("position"),
-            F.col("id").alias("post_id"),
-            "created_at",
-            F.col("account.username").alias("username"),
-            collected_text("content").alias("sentiment_text"),
-            "url",
-        )
-        .where(F.col("position") <= cap)
-        .withColumn("position", F.col("position").cast("int"))
+    kept = _post_columns(filter_min_length(statuses, threshold))
+    ranked = top_n_per_group(kept, ["instance", "hashtag"], timeline_order(), cap, "position")
+    return ranked.select(
+        "instance", "hashtag", "position", "post_id", "created_at", "username", "sentiment_text", "url"
     )
 
 
@@ -182,9 +196,9 @@ def resume_collection(
     rows = select_timeline(statuses, instance, hashtag)
     if cursor is not None:
         rows = rows.where(id_number("id") < F.lit(cursor).try_cast("decimal(20,0)"))
-    posts = collect_timeline(rows, instance, hashtag, cap - kept, threshold)
     if cap - kept == 0:
-        posts = posts.limit(0)
+        rows = rows.limit(0)
+    posts = collect_timeline(rows, instance, hashtag, max(cap - kept, 1), threshold)
     return posts.withColumn("position", (F.col("position") + F.lit(kept)).cast("int"))
 
 

@@ -98,10 +98,9 @@ def best_corrections(words: DataFrame, terms: DataFrame, max_distance: int = MAX
 
 def word_tokens(rows: DataFrame, key_cols: Sequence[str], text_col: str) -> DataFrame:
     """One row per word (``pos`` from 1) and at least one row per input row; ``_null`` marks null text."""
-    return rows.select(
-        *key_cols,
-        F.col(text_col).isNull().alias("_null"),
-        F.posexplode_outer(word_array(text_col)).alias("pos", "word"),
+    prepared = rows.select(*key_cols, F.col(text_col).isNull().alias("_null"), word_array(text_col).alias("_words"))
+    return prepared.select(
+        *key_cols, "_null", F.posexplode_outer("_words").alias("pos", "word")
     ).withColumn("pos", (F.col("pos") + 1).cast("int"))
 
 

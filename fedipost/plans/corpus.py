@@ -56,10 +56,12 @@ def corpus_term_counts(spark: SparkSession, base: str) -> DataFrame:
 def top_terms_by_topic(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     """The ``k`` most frequent cleaned terms of each topic."""
     posts = spread(table(spark, base, "post_exports")).where(F.col("sentiment_text").isNotNull())
-    rows = posts.select(
-        L.subject_tag("sentiment_text").alias("subject_tag"),
-        F.explode(_terms(_final_text(spark, base))).alias("term"),
+    # Label and terms are computed once per post, before the explode, so the
+    # exploded rows do not carry the post text.
+    labelled = posts.select(
+        L.subject_tag("sentiment_text").alias("subject_tag"), _terms(_final_text(spark, base)).alias("terms")
     )
+    rows = labelled.select("subject_tag", F.explode("terms").alias("term"))
     counts = rows.groupBy("subject_tag", "term").agg(F.count(F.lit(1)).alias("occurrences"))
     w = Window.partitionBy("subject_tag").orderBy(F.col("occurrences").desc(), F.col("term").asc())
     return (

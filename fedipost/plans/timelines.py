@@ -383,3 +383,6 @@ c AS (SELECT page_no, arg_max(id, raw_position) AS cursor_after FROM p GROUP BY
 SELECT CAST(p.raw_position AS BIGINT) AS raw_position, p.id AS post_id, p.page_no, c.cursor_after, p.sentiment_text
 FROM (SELECT * FROM p WHERE kept ORDER BY raw_position LIMIT 2000) p JOIN c USING (page_no)
 """
+
+# With no cursor and nothing kept yet, resuming is collecting from the start.
+RESUME_COLLECTION_SQL = COLLECT_TIMELINE_SQL

@@ -44,8 +44,8 @@ def map_word_class(spark: SparkSession, base: str) -> DataFrame:
 def lemmatize(rows: DataFrame, key_cols: list[str], text_col: str, lexicon: DataFrame,
               exceptions: DataFrame, lemmas: DataFrame) -> DataFrame:
     """``key_cols`` and the lemmatized text: tokens tagged, classed, lemmatized and rejoined."""
-    src = rows.select(*key_cols, F.col(text_col).alias("_text"), F.col(text_col).isNull().alias("_null"))
-    tokens = src.select(*key_cols, "_null", F.posexplode_outer(K.token_array("_text")).alias("pos", "token"))
+    src = rows.select(*key_cols, K.token_array(text_col).alias("_tokens"), F.col(text_col).isNull().alias("_null"))
+    tokens = src.select(*key_cols, "_null", F.posexplode_outer("_tokens").alias("pos", "token"))
     vocab = K.lemma_vocabulary(K.tag_vocabulary(tokens, lexicon), exceptions, lemmas).select("token", "lemma")
     joined = _join_vocab(tokens, vocab)
     return K.reassemble(joined, key_cols, "lemma", "_null")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -52,3 +54,32 @@ def test_distinct_authors_within_five_percent(spark, data_root):
     assert got.keys() == exact.keys()
     for d, n in exact.items():
         assert got[d] == n if n < 100 else abs(got[d] - n) <= 0.05 * n
+
+
+def test_small_caps_match_a_single_window(spark, small):
+    from fedipost.operators import collection as C
+
+    s = spark.read.parquet(f"{small}/statuses.parquet")
+    for n in (1, 7, 40):
+        got = sorted(map(tuple, C.cap_posts(s, n).select("instance", "hashtag", "rank", "id").collect()))
+        kept = C.filter_min_length(s)
+        w = Window.partitionBy("instance", "hashtag").orderBy(*timeline_order())
+        want = sorted(map(tuple, kept.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
+                          .select("instance", "hashtag", "rank", "id").collect()))
+        assert got == want
+        posts = C.collect_timeline(s, cap=n).orderBy("position").collect()
+        assert [p["position"] for p in posts] == list(range(1, len(posts) + 1))
+
+
+def test_resume_completes_the_collection(spark, small):
+    from fedipost.operators import collection as C
+
+    s = spark.read.parquet(f"{small}/statuses.parquet")
+    cap = 25
+    full = [r["post_id"] for r in C.collect_timeline(s, cap=cap).orderBy("position").collect()]
+    raw = C.select_timeline(s).orderBy(*timeline_order()).select("id", "content").collect()
+    p = 20
+    kept = sum(1 for r in raw[:p] if r["content"] is not None and len(re.sub("<[^<]+?>", "", r["content"])) > 30)
+    rest = C.resume_collection(s, raw[p - 1]["id"], min(kept, cap), cap=cap).orderBy("position").collect()
+    assert [r["position"] for r in rest] == list(range(min(kept, cap) + 1, min(kept, cap) + len(rest) + 1))
+    assert full[:min(kept, cap)] + [r["post_id"] for r in rest] == full
