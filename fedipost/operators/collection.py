@@ -216,16 +216,21 @@ def collect_by_pages(
     Reading stops after the first page at which the kept rows reach ``cap``;
     the posts are the first ``cap`` kept rows with their raw position, page
     and the cursor after their page (the id of the page's last raw row).
+
+    Positions are computed over narrow key rows only; the text of the at most
+    ``cap`` collected posts is fetched afterwards with a semi-join.
     """
     from fedipost.operators.ordering import with_global_position
 
-    rows = select_timeline(statuses, instance, hashtag).select(
-        "id", "fetched_at", "content", (stripped_length("content") > threshold).alias("kept")
-    )
-    placed = with_global_position(rows, timeline_order(), "raw_position").withColumn(
+    timeline = select_timeline(statuses, instance, hashtag)
+    keys = timeline.select("id", "fetched_at", (stripped_length("content") > threshold).alias("kept"))
+    placed = with_global_position(keys, timeline_order(), "raw_position").withColumn(
         "page_no", F.ceil(F.col("raw_position") / page_size).cast("int")
     )
-    pages = placed.groupBy("page_no").agg(
+    top = placed.where("kept").orderBy("raw_position").limit(cap)
+    last_page = top.agg(F.max("page_no")).first()[0] or 0
+    read = placed.where(F.col("page_no") <= last_page)
+    pages = read.groupBy("page_no").agg(
         F.max_by("id", "raw_position").alias("cursor_after"),
         F.count(F.when(F.col("kept"), 1)).alias("kept_on_page"),
     )
@@ -233,16 +238,16 @@ def collect_by_pages(
     pages = pages.select(
         "page_no", "cursor_after", F.least(F.sum("kept_on_page").over(running), F.lit(cap)).alias("kept_total")
     )
-    posts = (
-        placed.where("kept")
-        .orderBy("raw_position")
-        .limit(cap)
-        .select("raw_position", F.col("id").alias("post_id"), "page_no",
-                collected_text("content").alias("sentiment_text"))
+    # Exact repeats share id and fetched_at and have equal text, so one copy per key suffices.
+    wanted = top.select("id", "fetched_at").distinct()
+    texts = (
+        timeline.join(F.broadcast(wanted), ["id", "fetched_at"], "left_semi")
+        .dropDuplicates(["id", "fetched_at"])
+        .select("id", "fetched_at", collected_text("content").alias("sentiment_text"))
     )
-    posts = posts.join(F.broadcast(pages.select("page_no", "cursor_after")), "page_no").select(
-        "raw_position", "post_id", "page_no", "cursor_after", "sentiment_text"
+    posts = (
+        top.join(texts, ["id", "fetched_at"], "left")
+        .join(F.broadcast(pages.select("page_no", "cursor_after")), "page_no")
+        .select("raw_position", F.col("id").alias("post_id"), "page_no", "cursor_after", "sentiment_text")
     )
-    last_page = posts.agg(F.max("page_no").alias("m"))
-    read = pages.join(F.broadcast(last_page), F.col("page_no") <= F.col("m")).drop("m")
-    return posts, read
+    return posts, pages

@@ -20,10 +20,22 @@ POST_KEY = ["export_file", "line_no"]
 POST_COLUMNS = ["export_file", "line_no", "created_at", "username", "sentiment_text", "url"]
 
 
+_FITTED: dict[tuple[str, str], str] = {}
+
+
 def fitted_profiles(spark: SparkSession, base: str, samples: DataFrame | None = None) -> DataFrame:
-    """Profiles fitted on the language_samples table (or ``samples``), stored as a table."""
-    samples = table(spark, base, "language_samples") if samples is None else samples
-    return G.store_profiles(G.fit_profiles(samples))
+    """Profiles fitted on the language_samples table (or ``samples``), stored as a table.
+
+    The profiles of a folder's samples are fitted once per application and
+    reused by every later job of that application.
+    """
+    if samples is not None:
+        return G.store_profiles(G.fit_profiles(samples))
+    key = (spark.sparkContext.applicationId, base)
+    if key not in _FITTED:
+        stored = G.store_profiles(G.fit_profiles(table(spark, base, "language_samples")))
+        _FITTED[key] = stored.inputFiles()[0].rsplit("/", 1)[0]
+    return spark.read.parquet(_FITTED[key])
 
 
 def fit_language_profiles(spark: SparkSession, base: str) -> DataFrame:
@@ -286,3 +298,25 @@ FROM k LEFT JOIN bad USING (request_key)
 WHERE k.request_key NOT IN (SELECT request_key FROM okk)
 """
 )
+
+
+def translation_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Per detected non-English language: posts, distinct texts and how many have a stored translation.
+
+    Sizes the next translation batch: texts without a success are what a rerun sends.
+    """
+    t = translated_posts(spark, base).where(F.col("original_text").isNotNull() & (F.col("lang") != "en"))
+    return t.groupBy("lang").agg(
+        F.count(F.lit(1)).alias("posts"),
+        F.count_distinct(F.unhex(F.sha2("original_text", 256))).alias("distinct_texts"),
+        F.count(F.when(F.col("translated"), 1)).alias("translated_posts"),
+    ).withColumn("share_translated", F.col("translated_posts") / F.col("posts"))
+
+
+TRANSLATION_COVERAGE_SQL = (
+    _TRANSLATED_SQL
+    + """SELECT detected AS lang, count(*) AS posts, count(DISTINCT sentiment_text) AS distinct_texts,
+       count(CASE WHEN hit THEN 1 END) AS translated_posts,
+       count(CASE WHEN hit THEN 1 END) / count(*) AS share_translated
+FROM tp WHERE sentiment_text IS NOT NULL AND detected <> 'en' GROUP BY detected"""
+)
