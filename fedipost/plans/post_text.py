@@ -23,6 +23,22 @@ def load_stop_words(stop_words: DataFrame) -> list[str]:
     return [r[0] for r in bounded_rows(stop_words.select("word").where(F.col("word").isNotNull()))]
 
 
+def remove_stopwords_by_join(rows: DataFrame, key_cols: list[str], text_col: str, stop_words: DataFrame) -> DataFrame:
+    """``key_cols`` and ``result``: stop words dropped through a join, for lists too large to inline.
+
+    Tokens are exploded per row, anti-joined on their lower-case form and
+    rejoined in order; rows with no kept token give '' and null text gives null.
+    """
+    from fedipost.operators.tokens import reassemble
+
+    prepared = rows.select(*key_cols, F.col(text_col).isNull().alias("_null"), T.space_tokens(text_col).alias("_t"))
+    tokens = prepared.select(*key_cols, "_null", F.posexplode_outer("_t").alias("pos", "token"))
+    listed = stop_words.select(F.lower("word").alias("_w")).distinct().withColumn("_stop", F.lit(True))
+    joined = tokens.join(listed, F.lower(tokens["token"]) == listed["_w"], "left")
+    kept = joined.withColumn("token", F.when(F.col("_stop").isNull(), F.col("token")))
+    return reassemble(kept, key_cols, "token", "_null")
+
+
 def _posts(spark: SparkSession, base: str) -> DataFrame:
     return spread(table(spark, base, "post_exports"))
 
@@ -78,7 +94,11 @@ def lowercase_text(spark: SparkSession, base: str) -> DataFrame:
 def remove_stopwords(spark: SparkSession, base: str, words: list[str] | None = None) -> DataFrame:
     """Stop words dropped from the uncleaned text; default list: the stop_words table."""
     if words is None:
-        words = load_stop_words(table(spark, base, "stop_words"))
+        stop_words = table(spark, base, "stop_words")
+        try:
+            words = load_stop_words(stop_words)
+        except ValueError:
+            return remove_stopwords_by_join(_posts(spark, base), POST_KEY, "sentiment_text", stop_words)
     return _post_step(spark, base, lambda c: T.remove_stopwords(c, words))
 
 

@@ -119,3 +119,43 @@ SELECT u.emoji, e.name, count(*) AS occurrences, count(DISTINCT (u.export_file,
 FROM u JOIN e USING (emoji) GROUP BY u.emoji, e.name
 """
 )
+
+
+def emoji_usage_by_topic(spark: SparkSession, base: str) -> DataFrame:
+    """Occurrences and posts of each known emoji per topic label of the post."""
+    from fedipost.functions import labels as L
+
+    names = table(spark, base, "emoji_names")
+    emojis = EmojiTable.from_frame(names)
+    posts = _posts(spark, base).where(F.col("sentiment_text").isNotNull())
+    found = posts.select(
+        L.subject_tag("sentiment_text").alias("subject_tag"), emojis.found("sentiment_text").alias("found")
+    )
+    tagged = F.concat(
+        F.transform("found", lambda v: F.struct(v.alias("v"), F.lit(1).alias("occ"), F.lit(0).alias("row"))),
+        F.transform(F.array_distinct("found"), lambda v: F.struct(v.alias("v"), F.lit(0).alias("occ"),
+                                                                   F.lit(1).alias("row"))),
+    )
+    rows = found.select("subject_tag", F.explode(tagged).alias("e"))
+    counts = rows.groupBy("subject_tag", F.col("e.v").alias("emoji")).agg(
+        F.sum("e.occ").cast("bigint").alias("occurrences"), F.sum("e.row").cast("bigint").alias("posts")
+    )
+    return counts.join(F.broadcast(names.select("emoji", "name")), "emoji").select(
+        "subject_tag", "emoji", "name", "occurrences", "posts"
+    )
+
+
+EMOJI_USAGE_BY_TOPIC_SQL = (
+    _emoji_pattern_sql()
+    + """,
+u AS (SELECT export_file, line_no,
+             CASE WHEN contains(lower(sentiment_text), 'protest') OR contains(lower(sentiment_text), 'embassy')
+                    OR contains(lower(sentiment_text), 'rally') THEN 'Protest/Activism'
+                  WHEN contains(lower(sentiment_text), 'drone') OR contains(lower(sentiment_text), 'missile')
+                    OR contains(lower(sentiment_text), 'attack') THEN 'Military Action'
+                  ELSE 'General Conflict' END AS subject_tag,
+             unnest(pieces) AS emoji FROM pc WHERE sentiment_text IS NOT NULL)
+SELECT u.subject_tag, u.emoji, e.name, count(*) AS occurrences, count(DISTINCT (u.export_file, u.line_no)) AS posts
+FROM u JOIN e USING (emoji) GROUP BY u.subject_tag, u.emoji, e.name
+"""
+)
