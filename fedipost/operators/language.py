@@ -68,7 +68,7 @@ def fit_profiles(samples: DataFrame, text_col: str = "text", lang_col: str = "la
 def store_profiles(profiles: DataFrame, path: str | None = None) -> DataFrame:
     """Write fitted profiles as a table and read them back, so detection reuses one fit."""
     path = path or fresh_dir(profiles.sparkSession, "language-profiles")
-    profiles.write.mode("overwrite").parquet(path)
+    profiles.write.mode("errorifexists").parquet(path)
     return profiles.sparkSession.read.parquet(path)
 
 

@@ -164,11 +164,17 @@ def reply_error_summary(translation_replies: DataFrame, stance_replies: DataFram
 def append_new_replies(store_path: str, new_replies: DataFrame, columns: list[str]) -> int:
     """Append replies not yet in the reply log at ``store_path``; return how many were new.
 
-    Rows are compared on every column with null-safe equality, so storing the
-    same replies twice adds nothing.
+    The incoming replies are first written to a staging folder and read back,
+    so a service call whose task is retried is never repeated by a second
+    evaluation.  Rows are then compared with the log on every column with
+    null-safe equality, so storing the same replies twice adds nothing.
     """
+    from fedipost.session import fresh_dir
+
     spark = new_replies.sparkSession
-    incoming = new_replies.select(*columns).dropDuplicates()
+    staging = fresh_dir(spark, "reply-staging")
+    new_replies.select(*columns).write.parquet(staging)
+    incoming = spark.read.parquet(staging).dropDuplicates()
     try:
         existing = spark.read.parquet(store_path).select(*columns)
     except Exception:
@@ -176,11 +182,12 @@ def append_new_replies(store_path: str, new_replies: DataFrame, columns: list[st
     if existing is not None:
         cond = [incoming[c].eqNullSafe(existing[c]) for c in columns]
         incoming = incoming.join(existing, cond, "left_anti")
-    incoming = incoming.cache()
-    n = incoming.count()
+    fresh = fresh_dir(spark, "reply-new")
+    incoming.write.parquet(fresh)
+    added = spark.read.parquet(fresh)
+    n = added.count()
     if n:
-        incoming.write.mode("append").parquet(store_path)
-    incoming.unpersist()
+        added.write.mode("append").parquet(store_path)
     return n
 
 
@@ -202,3 +209,41 @@ def call_service(requests: DataFrame, batch_fn: BatchFn, schema: str) -> DataFra
                 yield batch_fn(b)
 
     return requests.mapInPandas(run, schema)
+
+
+TRANSLATION_REPLY_SCHEMA = (
+    "request_key string, detected_source string, translated string, error string, replied_at timestamp"
+)
+STANCE_REPLY_SCHEMA = "request_key string, model string, reply string, error string, replied_at timestamp"
+
+
+def refresh_replies(
+    requests: DataFrame,
+    store_path: str,
+    batch_fn: BatchFn,
+    kind: str,
+    max_parallel_calls: int = 8,
+) -> int:
+    """One service round: send only the keys without a stored success, store the replies first.
+
+    ``requests`` holds one row per post with ``request_key`` and the request
+    text (``source_text`` for translations, ``request_text`` for stance).
+    Each distinct key is sent once; ``max_parallel_calls`` bounds how many
+    batches run against the service at the same time.  Returns the number
+    of new reply rows appended to the reply log at ``store_path``.
+    """
+    spark = requests.sparkSession
+    if kind == "translation":
+        schema, columns, text_col = TRANSLATION_REPLY_SCHEMA, TRANSLATION_REPLY_COLUMNS, "source_text"
+    elif kind == "stance":
+        schema, columns, text_col = STANCE_REPLY_SCHEMA, STANCE_REPLY_COLUMNS, "request_text"
+    else:
+        raise ValueError(f"unknown reply kind {kind!r}")
+    try:
+        stored = spark.read.parquet(store_path).select(*columns)
+    except Exception:
+        stored = spark.createDataFrame([], schema)
+    pending = pending_requests(requests, stored, text_col).select("request_key", text_col)
+    todo = pending.repartition(max_parallel_calls, "request_key")
+    replies = call_service(todo, batch_fn, schema)
+    return append_new_replies(store_path, replies, columns)

@@ -77,8 +77,8 @@ def split_validated(validated: DataFrame, clean_path: str, quarantine_path: str)
     Returns the count per problem, computed from the quarantine table just
     written, so the report and the tables cannot disagree.
     """
-    validated.where("valid").drop("problems", "valid").write.mode("overwrite").parquet(clean_path)
-    validated.where("NOT valid").write.mode("overwrite").parquet(quarantine_path)
+    validated.where("valid").drop("problems", "valid").write.mode("errorifexists").parquet(clean_path)
+    validated.where("NOT valid").write.mode("errorifexists").parquet(quarantine_path)
     q = validated.sparkSession.read.parquet(quarantine_path)
     return q.select(F.explode("problems").alias("problem")).groupBy("problem").count()
 
@@ -148,3 +148,20 @@ def late_statuses(statuses: DataFrame, threshold_hours: float = 24.0) -> DataFra
         statuses.select("id", "hashtag", "fetched_at", created.alias("created_ts"), lag.alias("lag_hours"))
         .where(F.col("created_ts").isNotNull() & (F.col("lag_hours") > F.lit(float(threshold_hours))))
     )
+
+
+def upsert_statuses(store_path: str, new_rows: DataFrame, batch_id: str) -> DataFrame:
+    """Add one batch of raw rows to the status log at ``store_path`` and return the current table.
+
+    The log keeps each batch under ``batch=<batch_id>``; a batch already
+    stored is not written again, so re-merging the same input changes
+    nothing, while a late-arriving older version cannot replace a newer one
+    because the current row is chosen by version order, not arrival.
+    """
+    spark = new_rows.sparkSession
+    target = f"{store_path.rstrip('/')}/batch={batch_id}"
+    path = spark._jvm.org.apache.hadoop.fs.Path(target)
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        new_rows.write.mode("errorifexists").parquet(target)
+    return merge_status_edits(spark.read.parquet(store_path).drop("batch"))

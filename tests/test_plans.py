@@ -45,3 +45,29 @@ def test_stop_words_by_join_equals_inline(spark, small):
     b = {(r[0], r[1]): r[2] for r in post_text.remove_stopwords_by_join(posts, ["export_file", "line_no"],
                                                                         "sentiment_text", sw).collect()}
     assert a == b
+
+
+def test_timeline_folders_are_pruned(spark, small, scratch):
+    from fedipost.operators.collection import select_timeline
+    from fedipost.sources.statuses import read_statuses, write_statuses
+
+    path = f"{scratch}/pages"
+    write_statuses(spark.read.parquet(f"{small}/statuses.parquet"), path, by_timeline=True)
+    df = select_timeline(read_statuses(spark, path), "Social.Example", "#GulfCrisis")
+    text = plan(df)
+    assert "PartitionFilters: [" in text and "lower(instance" in text
+    assert df.select("instance", "hashtag").distinct().collect() == [("social.example", "gulfcrisis")]
+
+
+def test_status_upsert_is_idempotent(spark, small, scratch):
+    from fedipost.operators.statuses import merge_status_edits, upsert_statuses
+
+    s = spark.read.parquet(f"{small}/statuses.parquet")
+    first, second = s.where("fetched_at < '2026-03-01'"), s.where("fetched_at >= '2026-03-01'")
+    store = f"{scratch}/status-log"
+    upsert_statuses(store, second, "b2")
+    upsert_statuses(store, first, "b1")
+    again = upsert_statuses(store, first, "b1")
+    got = sorted(map(tuple, again.collect()), key=str)
+    want = sorted(map(tuple, merge_status_edits(s).collect()), key=str)
+    assert got == want

@@ -85,3 +85,24 @@ def test_pending_then_rerun_asks_only_for_missing_and_failed(spark, scratch):
     assert labelled == {1: "Neutral", 2: "Neutral", 3: "Neutral", 4: None}
     # Storing the same replies again adds nothing.
     assert R.append_new_replies(store, spark.read.parquet(store), R.STANCE_REPLY_COLUMNS) == 0
+
+
+def test_translation_round_sends_each_text_once(spark, scratch):
+    # Post texts made up for the test.
+    posts = spark.createDataFrame(
+        [("hola mundo",), ("hola mundo",), ("bonjour",)], "sentiment_text string"
+    ).select(L.text_key("sentiment_text").alias("request_key"), "sentiment_text")
+    requests = posts.withColumnRenamed("sentiment_text", "source_text")
+    store = os.path.join(scratch, "translations")
+
+    def translate(batch: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({
+            "request_key": batch["request_key"], "detected_source": "xx",
+            "translated": batch["source_text"].str.upper(), "error": None,
+            "replied_at": pd.Timestamp("2026-03-01 12:00:00"),
+        })
+
+    assert R.refresh_replies(requests, store, translate, "translation", 2) == 2
+    assert R.refresh_replies(requests, store, translate, "translation", 2) == 0
+    cache = {r["request_key"]: r["translated"] for r in R.resolve_translations(spark.read.parquet(store)).collect()}
+    assert sorted(cache.values()) == ["BONJOUR", "HOLA MUNDO"]
