@@ -20,7 +20,7 @@ from fedipost.operators import language as G
 from fedipost.operators import replies as R
 from fedipost.operators.emojis import EmojiTable
 from fedipost.plans.post_text import load_stop_words
-from fedipost.plans.spelling import correct_spelling, repair_word_boundaries
+from fedipost.plans.spelling import repair_and_correct
 from fedipost.plans.words import lemmatize
 from fedipost.session import spread, table
 
@@ -78,8 +78,7 @@ def clean_text(
     c = T.lowercase(c)
     out = rows.select(*key_cols, c.alias("final_text"))
     if options.fix_spelling:
-        out = repair_word_boundaries(out, key_cols, "final_text", resources.term_frequencies)
-        out = correct_spelling(out, key_cols, "result", resources.term_frequencies)
+        out = repair_and_correct(out, key_cols, "final_text", resources.term_frequencies)
         out = out.withColumnRenamed("result", "final_text")
     if options.remove_stopwords:
         words = load_stop_words(resources.stop_words)

@@ -122,3 +122,21 @@ def test_lemmatize_example(spark):
                                  "k int, t string")
     got = {r[0]: r[1] for r in lemmatize(rows, ["k"], "t", lex, exc, lem).collect()}
     assert got == {1: "the drone attack ship", 2: "", 3: None, 4: "child"}
+
+
+def test_repair_and_correct_equals_the_two_jobs_in_turn(spark, tables):
+    from fedipost.plans.spelling import correct_spelling, repair_and_correct, repair_word_boundaries
+
+    base, (terms, _, _, _, posts) = tables
+    rows = spark.read.parquet(f"{base}/post_exports.parquet").selectExpr(
+        "export_file", "line_no", "lower(sentiment_text) AS text")
+    tf = spark.read.parquet(f"{base}/term_frequencies.parquet")
+    key = ["export_file", "line_no"]
+    fused = _by_key(repair_and_correct(rows, key, "text", tf))
+    step = repair_word_boundaries(rows, key, "text", tf)
+    chained = _by_key(correct_spelling(step, key, "result", tf))
+    assert fused == chained
+    cache1, cache2 = {}, {}
+    for f, line, t in posts[:200]:
+        want = B.fix_spelling(B.fix_word_boundaries(t, terms, cache1), terms, cache2)
+        assert fused[(f, line)] == want
