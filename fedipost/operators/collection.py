@@ -217,16 +217,28 @@ def collect_by_pages(
     the posts are the first ``cap`` kept rows with their raw position, page
     and the cursor after their page (the id of the page's last raw row).
 
-    Positions are computed over narrow key rows only; the text of the at most
-    ``cap`` collected posts is fetched afterwards with a semi-join.
+    Only as many pages as needed are read: the newest ``k`` pages of narrow key
+    rows are taken as an ordered limit (each task keeps its own top rows), and
+    ``k`` doubles until they hold ``cap`` kept rows or the timeline ends.  The
+    pages read are checkpointed, numbered and summarized; the text of the at
+    most ``cap`` collected posts is fetched afterwards with a semi-join.
     """
-    from fedipost.operators.ordering import with_global_position
+    from fedipost.session import ensure_checkpoint_dir
 
+    ensure_checkpoint_dir(statuses.sparkSession)
     timeline = select_timeline(statuses, instance, hashtag)
     keys = timeline.select("id", "fetched_at", (stripped_length("content") > threshold).alias("kept"))
-    placed = with_global_position(keys, timeline_order(), "raw_position").withColumn(
-        "page_no", F.ceil(F.col("raw_position") / page_size).cast("int")
-    )
+    total = keys.count()
+    pages_wanted = max(1, -(-cap // page_size))
+    while True:
+        head = keys.orderBy(*timeline_order()).limit(pages_wanted * page_size)
+        w = Window.orderBy(*timeline_order())
+        numbered = head.withColumn("raw_position", F.row_number().over(w).cast("bigint")).checkpoint(eager=True)
+        kept = numbered.where("kept").count()
+        if kept >= cap or pages_wanted * page_size >= total:
+            break
+        pages_wanted *= 2
+    placed = numbered.withColumn("page_no", F.ceil(F.col("raw_position") / page_size).cast("int"))
     top = placed.where("kept").orderBy("raw_position").limit(cap)
     last_page = top.agg(F.max("page_no")).first()[0] or 0
     read = placed.where(F.col("page_no") <= last_page)

@@ -83,3 +83,23 @@ def test_resume_completes_the_collection(spark, small):
     rest = C.resume_collection(s, raw[p - 1]["id"], min(kept, cap), cap=cap).orderBy("position").collect()
     assert [r["position"] for r in rest] == list(range(min(kept, cap) + 1, min(kept, cap) + len(rest) + 1))
     assert full[:min(kept, cap)] + [r["post_id"] for r in rest] == full
+
+
+def test_collect_by_pages_stops_at_the_first_full_page(spark, small):
+    from fedipost.operators import collection as C
+
+    s = spark.read.parquet(f"{small}/statuses.parquet")
+    raw = C.select_timeline(s).orderBy(*timeline_order()).select("id", "content").collect()
+    kept_flags = [r["content"] is not None and len(re.sub("<[^<]+?>", "", r["content"])) > 30 for r in raw]
+    for cap, size in ((3, 5), (37, 4), (10_000, 50)):
+        posts, pages = C.collect_by_pages(s, cap=cap, page_size=size)
+        got = [(r["raw_position"], r["page_no"], r["cursor_after"]) for r in posts.orderBy("raw_position").collect()]
+        want, seen = [], 0
+        for i, k in enumerate(kept_flags):
+            if k and seen < cap:
+                seen += 1
+                page = i // size + 1
+                want.append((i + 1, page, raw[min(page * size, len(raw)) - 1]["id"]))
+        assert got == want
+        last = want[-1][1] if want else 0
+        assert [r["page_no"] for r in pages.orderBy("page_no").collect()] == list(range(1, last + 1))
