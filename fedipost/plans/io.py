@@ -20,7 +20,6 @@ from fedipost.sources.csv import (
 )
 from fedipost.sources.statuses import read_statuses
 
-RESULT_COLUMNS = ["export_file", "line_no", "created_at", "username", "sentiment_text", "url"]
 
 
 def collect_to_csv(statuses: DataFrame, out_path: str, instance: str = C.DEFAULT_INSTANCE,
