@@ -79,7 +79,7 @@ def resolve_stance(replies: DataFrame) -> DataFrame:
         "model",
         "attempts",
         succeeded.alias("succeeded"),
-        F.when(succeeded, L.normalize_stance(F.coalesce(F.col("win.reply"), F.lit(""))))
+        F.when(succeeded, L.normalize_stance(F.col("win.reply")))
         .otherwise(L.failure_stance(F.col("fail.error")))
         .alias("stance_category"),
         "last_replied_at",

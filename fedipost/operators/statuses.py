@@ -39,8 +39,9 @@ def id_number(c: Column | str) -> Column:
 
 
 def valid_id(c: Column | str) -> Column:
+    """True for 1 to 19 ASCII digits not above the largest signed 64-bit value; false otherwise, null included."""
     n = id_number(c)
-    return n.isNotNull() & (n <= F.lit(MAX_STATUS_ID).cast("decimal(20,0)"))
+    return F.coalesce(n.isNotNull() & (n <= F.lit(MAX_STATUS_ID).cast("decimal(20,0)")), F.lit(False))
 
 
 def utc_date(ts: Column | str) -> Column:

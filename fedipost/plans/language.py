@@ -320,3 +320,49 @@ TRANSLATION_COVERAGE_SQL = (
        count(CASE WHEN hit THEN 1 END) / count(*) AS share_translated
 FROM tp WHERE sentiment_text IS NOT NULL AND detected <> 'en' GROUP BY detected"""
 )
+
+
+def _labelled_run_sql() -> str:
+    from fedipost.plans.replies import _RESOLVED_STANCE_SQL, _SUBJECT_TAG_SQL
+
+    stance = _RESOLVED_STANCE_SQL.strip()[len("WITH"):]
+    return (
+        _LABELLED_POSTS_SQL
+        + ","
+        + stance
+        + f"""
+SELECT lp.export_file, lp.line_no, lp.created_at, lp.username, lp.sentiment_text, lp.url,
+       {_SUBJECT_TAG_SQL} AS subject_tag, r.stance_category, lower(lp.sentiment_text) AS final_text
+FROM lp LEFT JOIN resolved r
+  ON r.model = 'stance-model-a'
+ AND r.request_key = sha256('stance-model-a' || chr(10) || substring(lp.sentiment_text, 1, 500))
+WHERE lp.detected = 'en'
+"""
+    )
+
+
+PREPROCESS_POSTS_LABELLED_SQL = _labelled_run_sql()
+
+
+def _language_mix_sql() -> str:
+    from fedipost.plans.timelines import _CURRENT_SQL, STRIPPED_SQL
+
+    cur = f"cur AS (SELECT id, instance, hashtag, language, {STRIPPED_SQL} AS text FROM ({_CURRENT_SQL}))"
+    return (
+        "WITH "
+        + _profiles_sql()
+        + ", "
+        + cur
+        + ","
+        + _detect_sql("id", "text", "cur")
+        + """
+SELECT c.instance, c.hashtag, l.lang, count(*) AS statuses,
+       count(CASE WHEN c.language = l.lang THEN 1 END) AS declared_agree,
+       count(CASE WHEN c.language IS NULL THEN 1 END) AS declared_null
+FROM cur c JOIN labels l USING (id)
+GROUP BY c.instance, c.hashtag, l.lang
+"""
+    )
+
+
+LANGUAGE_MIX_SQL = _language_mix_sql()

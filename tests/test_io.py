@@ -91,3 +91,28 @@ def test_malformed_json_fails_or_is_quarantined(spark, scratch):
     good = read_statuses(spark, src, quarantine_path=q)
     assert [r["id"] for r in good.collect()] == ["1"]
     assert spark.read.parquet(q).count() == 1
+
+
+def test_collect_to_csv_reports_and_skips_empty(spark, small, scratch):
+    from fedipost.plans.io import collect_to_csv
+
+    statuses = spark.read.parquet(f"{small}/statuses.parquet")
+    report = collect_to_csv(statuses, os.path.join(scratch, "posts.csv"), cap=25)
+    assert report["kept"] == 25 and report["written"] and len(report["preview"]) == 10
+    back = read_single_csv(spark, report["path"], POST_CSV_COLUMNS).count()
+    assert back == 25
+    none = collect_to_csv(statuses, os.path.join(scratch, "none.csv"), hashtag="no-such-tag")
+    assert none == {"kept": 0, "written": False, "path": None, "preview": []}
+    assert not os.path.exists(os.path.join(scratch, "none.csv"))
+
+
+def test_validation_split_and_report(spark, small, scratch):
+    from fedipost.operators.statuses import split_validated, validate_statuses
+
+    v = validate_statuses(spark.read.parquet(f"{small}/statuses.parquet"))
+    counts = dict(split_validated(v, os.path.join(scratch, "clean"), os.path.join(scratch, "quarantine")).collect())
+    clean = spark.read.parquet(os.path.join(scratch, "clean")).count()
+    bad = spark.read.parquet(os.path.join(scratch, "quarantine"))
+    assert clean + bad.count() == v.count()
+    assert counts.get("bad_created_at", 0) == v.where("array_contains(problems, 'bad_created_at')").count()
+    assert bad.where("size(problems) = 0").count() == 0
