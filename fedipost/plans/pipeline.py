@@ -18,7 +18,7 @@ from fedipost.functions import labels as L
 from fedipost.functions import text as T
 from fedipost.operators import language as G
 from fedipost.operators import replies as R
-from fedipost.operators.emojis import EmojiTable
+from fedipost.operators.emojis import EmojiTable, convert_by_join
 from fedipost.plans.post_text import load_stop_words
 from fedipost.plans.spelling import repair_and_correct
 from fedipost.plans.words import lemmatize
@@ -71,7 +71,12 @@ def clean_text(
     """``key_cols`` and ``final_text``: the chosen steps applied in the fixed order."""
     c = F.col(text_col)
     if options.convert_emojis:
-        c = EmojiTable.from_frame(resources.emoji_names).convert(c)
+        if EmojiTable.fits(resources.emoji_names):
+            c = EmojiTable.from_frame(resources.emoji_names).convert(c)
+        else:
+            rows = convert_by_join(rows, list(key_cols), text_col, resources.emoji_names).withColumnRenamed(
+                "result", text_col
+            )
     for name, step in T.PATTERN_STEPS:
         if getattr(options, name):
             c = step(c)
@@ -147,7 +152,8 @@ def preprocess(
         rows = R.label_stance(rows, stance_replies, config.stance_model).drop("request_key")
         out_cols.append("stance_category")
     opts = config.options
-    if not (opts.fix_spelling or opts.lemmatize):
+    emoji_join = opts.convert_emojis and not EmojiTable.fits(resources.emoji_names)
+    if not (opts.fix_spelling or opts.lemmatize or emoji_join):
         # Column steps only: one projection over the rows, no join.
         final = clean_text(rows.select("*"), opts, resources, key_cols=out_cols)
         return final.select(*out_cols, "final_text")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fedipost.functions import text as T
 from fedipost.operators import tokens as K
-from fedipost.operators.emojis import EmojiTable
+from fedipost.operators.emojis import EmojiTable, convert_by_join
 from fedipost.plans.corpus import count_values
 from fedipost.session import fits_broadcast, spread, table
 
@@ -62,7 +62,10 @@ def lemmatize_posts(spark: SparkSession, base: str) -> DataFrame:
 
 def convert_emojis(spark: SparkSession, base: str) -> DataFrame:
     """Post text with known emoji replaced by their names between colons."""
-    emojis = EmojiTable.from_frame(table(spark, base, "emoji_names"))
+    names = table(spark, base, "emoji_names")
+    if not EmojiTable.fits(names):
+        return convert_by_join(_posts(spark, base), POST_KEY, "sentiment_text", names)
+    emojis = EmojiTable.from_frame(names)
     return _posts(spark, base).select(*POST_KEY, emojis.convert("sentiment_text").alias("result"))
 
 

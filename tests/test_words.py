@@ -140,3 +140,15 @@ def test_repair_and_correct_equals_the_two_jobs_in_turn(spark, tables):
     for f, line, t in posts[:200]:
         want = B.fix_spelling(B.fix_word_boundaries(t, terms, cache1), terms, cache2)
         assert fused[(f, line)] == want
+
+
+def test_emoji_join_path_equals_the_compiled_table(spark, tables):
+    from fedipost.operators.emojis import EmojiTable, convert_by_join
+
+    base = tables[0]
+    posts = spark.read.parquet(f"{base}/post_exports.parquet")
+    names = spark.read.parquet(f"{base}/emoji_names.parquet")
+    key = ["export_file", "line_no"]
+    a = _by_key(posts.select(*key, EmojiTable.from_frame(names).convert("sentiment_text")))
+    b = _by_key(convert_by_join(posts, key, "sentiment_text", names))
+    assert a == b
