@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fedipost.functions import labels as L
@@ -144,3 +144,43 @@ FROM c, sw
 
 
 WRITE_POSTS_CSV_SQL, WRITE_RESULT_CSV_SQL, COLLECT_AND_CLEAN_SQL = _sql_checks()
+
+
+def continue_collection(statuses: DataFrame, posts_path: str, cap: int = C.DEFAULT_CAP,
+                        instance: str = C.DEFAULT_INSTANCE, hashtag: str = C.DEFAULT_HASHTAG,
+                        page_size: int = C.DEFAULT_PAGE_SIZE) -> int:
+    """Continue a collection whose posts are stored at ``posts_path``; return how many posts were added.
+
+    The state of a stopped run is read from its own posts table: the kept
+    count is the number of posts and the cursor is the page cursor stored
+    with the newest one.  New posts continue the positions, are read page by
+    page below that cursor, and are written as one new ``run=<n>`` folder, so
+    each run's posts and its new state land together and none is written twice.
+    """
+    spark = statuses.sparkSession
+    jvm = spark._jvm
+    root = jvm.org.apache.hadoop.fs.Path(posts_path)
+    fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    kept, cursor, run = 0, None, 0
+    if fs.exists(root):
+        done = spark.read.parquet(posts_path)
+        last = done.orderBy(F.col("position").desc()).select("position", "cursor_after", "run").first()
+        if last is not None:
+            kept, cursor = int(last["position"]), last["cursor_after"]
+            run = int(done.agg(F.max("run")).first()[0]) + 1
+    if kept >= cap:
+        return 0
+    rows = C.select_timeline(statuses, instance, hashtag)
+    if cursor is not None:
+        rows = rows.where(C.id_number("id") < F.lit(cursor).try_cast("decimal(20,0)"))
+    posts, _ = C.collect_by_pages(rows, instance, hashtag, cap - kept, page_size)
+    added = posts.select(
+        (F.col("raw_position").cast("long")).alias("raw_position"), "post_id", "cursor_after", "sentiment_text"
+    )
+    w = Window.orderBy("raw_position")
+    numbered = added.select(
+        (F.row_number().over(w) + F.lit(kept)).cast("int").alias("position"), "post_id", "cursor_after",
+        "sentiment_text",
+    )
+    numbered.write.mode("errorifexists").parquet(f"{posts_path.rstrip('/')}/run={run}")
+    return spark.read.parquet(f"{posts_path.rstrip('/')}/run={run}").count()

@@ -116,3 +116,20 @@ def test_validation_split_and_report(spark, small, scratch):
     assert clean + bad.count() == v.count()
     assert counts.get("bad_created_at", 0) == v.where("array_contains(problems, 'bad_created_at')").count()
     assert bad.where("size(problems) = 0").count() == 0
+
+
+def test_continue_collection_appends_without_repeats(spark, small, scratch):
+    from fedipost.operators.collection import collect_by_pages
+    from fedipost.plans.io import continue_collection
+
+    statuses = spark.read.parquet(f"{small}/statuses.parquet")
+    store = os.path.join(scratch, "collected")
+    first = continue_collection(statuses, store, cap=10, page_size=5)
+    more = continue_collection(statuses, store, cap=33, page_size=5)
+    assert continue_collection(statuses, store, cap=33, page_size=5) == 0
+    got = spark.read.parquet(store).orderBy("position").collect()
+    assert first == 10 and first + more == len(got) == 33
+    assert [r["position"] for r in got] == list(range(1, 34))
+    ids = [r["post_id"] for r in got]
+    posts, _ = collect_by_pages(statuses, cap=10, page_size=5)
+    assert ids[:10] == [r["post_id"] for r in posts.orderBy("raw_position").collect()]
