@@ -17,6 +17,7 @@ def test_held_out_accuracy(spark, data_root):
 
 def test_labels_depend_only_on_text(spark, small):
     profiles = language.fitted_profiles(spark, small)
+    # Short texts made up for the test.
     texts = ["the crowds gathered near the embassy", "la foule devant l'ambassade", "", None, "1234 !!", "🔥🔥"]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts * 2)], "k int, t string")
     a = {r["k"]: r["lang"] for r in G.detect_language(df, profiles, ["k"], "t").collect()}

@@ -118,6 +118,7 @@ def test_lemmatize_example(spark):
     lex = spark.createDataFrame([("the", "DT", 10), ("ships", "NNS", 5)], "word string, tag string, frequency long")
     exc = spark.createDataFrame([("children", "n", "child")], "form string, word_class string, lemma string")
     lem = spark.createDataFrame([("drone", "n"), ("ship", "n"), ("attack", "v")], "lemma string, word_class string")
+    # Word lists and texts made up for the test.
     rows = spark.createDataFrame([(1, "the drones attacked ships"), (2, ""), (3, None), (4, "children")],
                                  "k int, t string")
     got = {r[0]: r[1] for r in lemmatize(rows, ["k"], "t", lex, exc, lem).collect()}
