@@ -34,8 +34,8 @@ def _maybe_broadcast(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if fits_broadcast(df) else df
 
 
-def deletion_keys(c: Column | str, prefix: int = PREFIX_LENGTH) -> Column:
-    """The prefix of a word and every string made by deleting one or two of its characters."""
+def deletion_keys(c: Column | str, prefix: int = PREFIX_LENGTH, max_distance: int = MAX_DISTANCE) -> Column:
+    """The prefix of a word and every string made by deleting up to ``max_distance`` (1 or 2) of its characters."""
     c = F.col(c) if isinstance(c, str) else c
     p = F.substring(c, 1, prefix)
 
@@ -46,6 +46,8 @@ def deletion_keys(c: Column | str, prefix: int = PREFIX_LENGTH) -> Column:
         )
 
     one = F.when(F.char_length(p) > 0, deletes(p)).otherwise(F.array().cast("array<string>"))
+    if max_distance < 2:
+        return F.array_distinct(F.concat(F.array(p), one))
     two = F.flatten(F.transform(one, lambda s: F.when(F.char_length(s) > 0, deletes(s)).otherwise(
         F.array().cast("array<string>"))))
     return F.array_distinct(F.concat(F.array(p), one, two))
@@ -86,10 +88,20 @@ def best_corrections(words: DataFrame, terms: DataFrame, max_distance: int = MAX
     Best = smallest distance, then largest frequency, then the alphabetically
     first term.  Words without any candidate are absent from the result.
     """
-    w = words.select("word").distinct().select("word", F.explode(deletion_keys("word")).alias("key"))
-    t = terms.select("term", "frequency").select("term", "frequency", F.explode(deletion_keys("term")).alias("key"))
+    w = words.select("word").distinct().select(
+        "word", F.explode(deletion_keys("word", PREFIX_LENGTH, max_distance)).alias("key")
+    )
+    t = terms.select("term", "frequency").select(
+        "term", "frequency", F.explode(deletion_keys("term", PREFIX_LENGTH, max_distance)).alias("key")
+    )
     pairs = w.join(_maybe_broadcast(t), "key").select("word", "term", "frequency").distinct()
-    scored = pairs.withColumn("distance", osa_distance("word", "term")).where(F.col("distance") <= max_distance)
+    # Cheap bounds first: an edit changes the length by at most one, and the
+    # plain edit distance is at most twice the swap-aware one.
+    near = pairs.where(
+        (F.abs(F.char_length("word") - F.char_length("term")) <= max_distance)
+        & (F.levenshtein("word", "term", 2 * max_distance) >= 0)
+    )
+    scored = near.withColumn("distance", osa_distance("word", "term")).where(F.col("distance") <= max_distance)
     best = scored.groupBy("word").agg(
         F.min(F.struct("distance", (-F.col("frequency")).alias("nf"), "term")).alias("b")
     )
