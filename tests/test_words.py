@@ -153,3 +153,23 @@ def test_emoji_join_path_equals_the_compiled_table(spark, tables):
     a = _by_key(posts.select(*key, EmojiTable.from_frame(names).convert("sentiment_text")))
     b = _by_key(convert_by_join(posts, key, "sentiment_text", names))
     assert a == b
+
+
+def test_unknown_word_counts_equal_brute_force(spark, tables):
+    base, (terms, _, _, _, posts) = tables
+    got = {r["word"]: (r["occurrences"], r["posts"], r["correction"], r["distance"])
+           for r in spelling.unknown_word_counts(spark, base).collect()}
+    occ, rows = {}, {}
+    for _, _, t in posts:
+        if t is None:
+            continue
+        ws = [w for w in B.WORD.findall(t.lower()) if w not in terms and not B.DIGIT.search(w)]
+        for w in ws:
+            occ[w] = occ.get(w, 0) + 1
+        for w in set(ws):
+            rows[w] = rows.get(w, 0) + 1
+    want = {}
+    for w in occ:
+        best = B.best_term(w, terms)
+        want[w] = (occ[w], rows[w], best[0] if best else None, best[1] if best else None)
+    assert got == want
