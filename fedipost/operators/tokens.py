@@ -107,39 +107,58 @@ def tag_vocabulary(tokens: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 
 def lemma_vocabulary(vocab: DataFrame, exceptions: DataFrame, lemmas: DataFrame) -> DataFrame:
-    """Lemma of each (token, word_class): exception, known form, shortest known rewrite, else itself."""
-    exc = exceptions.select(
-        F.col("form").alias("token"), "word_class", F.col("lemma").alias("exception_lemma")
-    ).dropDuplicates(["token", "word_class"])
-    known = lemmas.select(F.col("lemma").alias("token"), "word_class").distinct().withColumn("known", F.lit(True))
+    """Lemma of each (token, word_class): exception, known form, shortest known rewrite, else itself.
+
+    All lookups are one equi-join of candidates against one table of known
+    forms, then one aggregation that keeps the best candidate by priority
+    (exception, the token itself, a rewrite by length then alphabet, the
+    token unchanged).
+    """
+    known = exceptions.select(
+        F.col("form").alias("cand"), "word_class", F.lit("exception").alias("src"), F.col("lemma").alias("out")
+    ).unionByName(
+        lemmas.select(F.col("lemma").alias("cand"), "word_class", F.lit("lemma").alias("src"),
+                      F.col("lemma").alias("out"))
+    ).distinct()
     rewrites = [
         F.when(
-            (F.col("word_class") == cls) & F.col("token").endswith(suffix) & (F.length("token") > 0),
-            F.concat(F.expr(f"substring(token, 1, length(token) - {len(suffix)})"), F.lit(repl)),
+            (F.col("word_class") == cls) & F.col("token").endswith(suffix),
+            F.struct(
+                F.concat(F.expr(f"substring(token, 1, length(token) - {len(suffix)})"), F.lit(repl)).alias("cand"),
+                F.lit(True).alias("rewritten"),
+            ),
         )
         for cls, rules in LEMMA_REWRITES.items()
         for suffix, repl in rules
     ]
     candidates = vocab.select(
-        "token", "word_class", F.explode(F.filter(F.array(*rewrites), lambda x: x.isNotNull())).alias("cand")
-    )
-    found = candidates.join(
-        _maybe_broadcast(known.select(F.col("token").alias("cand"), "word_class")), ["cand", "word_class"]
-    )
-    shortest = found.groupBy("token", "word_class").agg(
-        F.min(F.struct(F.char_length("cand").alias("len"), F.col("cand"))).alias("s")
-    ).select("token", "word_class", F.col("s.cand").alias("rewrite_lemma"))
-    out = (
-        vocab.join(_maybe_broadcast(exc), ["token", "word_class"], "left")
-        .join(_maybe_broadcast(known), ["token", "word_class"], "left")
-        .join(shortest, ["token", "word_class"], "left")
+        "token", "word_class", "tag",
+        F.explode(F.filter(
+            F.array(F.struct(F.col("token").alias("cand"), F.lit(False).alias("rewritten")), *rewrites),
+            lambda x: x.isNotNull(),
+        )).alias("c"),
+    ).select("token", "word_class", "tag", "c.cand", "c.rewritten")
+    matched = candidates.join(_maybe_broadcast(known), ["cand", "word_class"]).select(
+        "token", "word_class", "tag",
+        F.when(~F.col("rewritten") & (F.col("src") == "exception"), F.lit(0))
+        .when(~F.col("rewritten") & (F.col("src") == "lemma"), F.lit(1))
+        .when(F.col("rewritten") & (F.col("src") == "lemma"), F.lit(2))
+        .alias("priority"),
+        F.char_length("out").alias("len"),
+        "out",
+    ).where(F.col("priority").isNotNull())
+    fallback = vocab.select(
+        "token", "word_class", "tag", F.lit(3).alias("priority"), F.lit(0).alias("len"), F.col("token").alias("out")
     )
-    lemma = (
-        F.when(F.col("exception_lemma").isNotNull(), F.col("exception_lemma"))
-        .when(F.col("known"), F.col("token"))
-        .otherwise(F.coalesce(F.col("rewrite_lemma"), F.col("token")))
+    # The tag depends only on the token, so grouping by it adds no groups.
+    best = matched.unionByName(fallback).groupBy("token", "word_class", "tag").agg(
+        F.min(F.struct(
+            "priority",
+            F.when(F.col("priority") == 2, F.col("len")).otherwise(F.lit(0)).alias("len"),
+            "out",
+        )).alias("b")
     )
-    return out.select("token", "tag", "word_class", lemma.alias("lemma"))
+    return best.select("token", "tag", "word_class", F.col("b.out").alias("lemma"))
 
 
 def reassemble(rows: DataFrame, key_cols: Sequence[str], value_col: str, null_col: str) -> DataFrame:
