@@ -8,7 +8,7 @@ keep their edge spaces, CR and LF.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fedipost.session import fresh_dir
@@ -62,9 +62,24 @@ def write_csv_folder(df: DataFrame, path: str, overwrite: bool = True) -> None:
     df.write.mode("overwrite" if overwrite else "errorifexists").options(**WRITE_OPTIONS).csv(path)
 
 
+# A field is quoted when it holds a comma, a quote, CR or LF, or starts or ends with a space or tab.
+NEEDS_QUOTES = r'[,"\r\n]|^[ \t]|[ \t]$'
+
+
+def csv_field(c: Column | str) -> Column:
+    """One CSV field: quoted (quotes doubled) only when needed; null and empty both give ''."""
+    c = F.col(c) if isinstance(c, str) else c
+    v = c.cast("string")
+    quoted = F.concat(F.lit('"'), F.replace(v, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(v.isNull(), F.lit("")).when(v.rlike(NEEDS_QUOTES), quoted).otherwise(v)
+
+
 def write_single_csv(df: DataFrame, path: str, order_by: list[str] | None = None) -> bool:
     """Write ``df`` as one CSV file at ``path``; write nothing and return False when empty.
 
+    Lines are formatted by Spark expressions (header first, then the rows in
+    order), so quoting is exactly: fields holding a comma, quote, CR, LF or
+    edge spaces are quoted with quotes doubled, and nothing else is escaped.
     The rows are gathered into one task, so use this for deliverables of
     bounded size (collected posts are capped); large results belong in
     ``write_csv_folder``.
@@ -73,8 +88,12 @@ def write_single_csv(df: DataFrame, path: str, order_by: list[str] | None = None
     if df.isEmpty():
         return False
     staging = fresh_dir(spark, "csv-staging")
-    out = df.orderBy(*order_by) if order_by else df
-    out.coalesce(1).write.options(**WRITE_OPTIONS).csv(staging)
+    cols = df.columns
+    header = ",".join(c if not any(ch in c for ch in ',"\r\n') else '"' + c.replace('"', '""') + '"' for c in cols)
+    ordered = df.orderBy(*order_by) if order_by else df
+    body = ordered.select(F.concat_ws(",", *[csv_field(c) for c in cols]).alias("value"))
+    head = spark.createDataFrame([(header,)], "value string")
+    head.union(body).coalesce(1).write.option("lineSep", "\n").text(staging)
     jvm = spark._jvm
     conf = spark._jsc.hadoopConfiguration()
     src_dir = jvm.org.apache.hadoop.fs.Path(staging)

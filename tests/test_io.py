@@ -133,3 +133,11 @@ def test_continue_collection_appends_without_repeats(spark, small, scratch):
     ids = [r["post_id"] for r in got]
     posts, _ = collect_by_pages(statuses, cap=10, page_size=5)
     assert ids[:10] == [r["post_id"] for r in posts.orderBy("raw_position").collect()]
+
+
+def test_single_csv_quotes_exactly_what_needs_it(spark, scratch):
+    df = spark.createDataFrame([("  padded  ", "plain", None, 'q"x', "")], "a string, b string, c string, d string, e string")
+    target = os.path.join(scratch, "exact.csv")
+    write_single_csv(df, target)
+    text = open(target, encoding="utf-8", newline="").read()
+    assert text == 'a,b,c,d,e\n"  padded  ",plain,,"q""x",\n'
