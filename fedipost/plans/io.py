@@ -31,8 +31,7 @@ def collect_to_csv(statuses: DataFrame, out_path: str, instance: str = C.DEFAULT
     """
     posts = C.collect_timeline(statuses, instance, hashtag, cap).persist()
     kept = posts.count()
-    ordered = posts.orderBy("position").select(*POST_CSV_COLUMNS)
-    written = write_single_csv(ordered, out_path) if kept else False
+    written = write_single_csv(posts, out_path, ["position"], POST_CSV_COLUMNS) if kept else False
     preview = [
         (r["username"], r["sentiment_text"])
         for r in posts.where(F.col("position") <= 10).orderBy("position").collect()
@@ -45,7 +44,7 @@ def write_posts_csv(spark: SparkSession, base: str) -> DataFrame:
     """Collected posts written as one CSV file, returned as read back from it."""
     posts = C.collect_timeline(table(spark, base, "statuses"))
     target = fresh_dir(spark, "posts-csv") + "/posts.csv"
-    if not write_single_csv(posts.orderBy("position").select(*POST_CSV_COLUMNS), target):
+    if not write_single_csv(posts, target, ["position"], POST_CSV_COLUMNS):
         return spark.createDataFrame([], "line_no BIGINT, " + ", ".join(f"{c} STRING" for c in POST_CSV_COLUMNS))
     return read_single_csv(spark, target, POST_CSV_COLUMNS)
 

@@ -74,26 +74,31 @@ def csv_field(c: Column | str) -> Column:
     return F.when(v.isNull(), F.lit("")).when(v.rlike(NEEDS_QUOTES), quoted).otherwise(v)
 
 
-def write_single_csv(df: DataFrame, path: str, order_by: list[str] | None = None) -> bool:
-    """Write ``df`` as one CSV file at ``path``; write nothing and return False when empty.
-
-    Lines are formatted by Spark expressions (header first, then the rows in
-    order), so quoting is exactly: fields holding a comma, quote, CR, LF or
-    edge spaces are quoted with quotes doubled, and nothing else is escaped.
-    The rows are gathered into one task, so use this for deliverables of
-    bounded size (collected posts are capped); large results belong in
-    ``write_csv_folder``.
+def write_single_csv(
+    df: DataFrame, path: str, order_by: list[str] | None = None, columns: list[str] | None = None
+) -> bool:
+    """Write ``columns`` of ``df`` (default all) as one CSV file at ``path``, rows in ``order_by`` order.
+
+    Without ``order_by`` the rows keep the frame's own order.  Lines are
+    formatted by Spark expressions (header first, then the rows), so quoting is
+    exactly: fields holding a comma, quote, CR, LF or edge spaces are quoted
+    with quotes doubled, and nothing else is escaped.  Nothing is written and
+    False is returned when ``df`` is empty.  The rows are gathered into one
+    task, so use this for deliverables of bounded size (collected posts are
+    capped); large results belong in ``write_csv_folder``.
     """
     spark = df.sparkSession
     if df.isEmpty():
         return False
     staging = fresh_dir(spark, "csv-staging")
-    cols = df.columns
+    cols = columns or df.columns
     header = ",".join(c if not any(ch in c for ch in ',"\r\n') else '"' + c.replace('"', '""') + '"' for c in cols)
-    ordered = df.orderBy(*order_by) if order_by else df
-    body = ordered.select(F.concat_ws(",", *[csv_field(c) for c in cols]).alias("value"))
-    head = spark.createDataFrame([(header,)], "value string")
-    head.union(body).coalesce(1).write.option("lineSep", "\n").text(staging)
+    keys = [F.col(c) for c in (order_by or [])] + [F.monotonically_increasing_id()]
+    body = df.select(F.lit(1).alias("_part"), F.struct(*keys).alias("_key"),
+                     F.concat_ws(",", *[csv_field(c) for c in cols]).alias("value"))
+    head = body.limit(1).select(F.lit(0).alias("_part"), "_key", F.lit(header).alias("value"))
+    lines = head.unionByName(body).orderBy("_part", "_key").select("value")
+    lines.coalesce(1).write.option("lineSep", "\n").text(staging)
     jvm = spark._jvm
     conf = spark._jsc.hadoopConfiguration()
     src_dir = jvm.org.apache.hadoop.fs.Path(staging)
