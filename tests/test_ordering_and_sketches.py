@@ -103,3 +103,21 @@ def test_collect_by_pages_stops_at_the_first_full_page(spark, small):
         assert got == want
         last = want[-1][1] if want else 0
         assert [r["page_no"] for r in pages.orderBy("page_no").collect()] == list(range(1, last + 1))
+
+
+def test_top_hashtags_estimates_within_bounds(spark, data_root):
+    base = f"{data_root}/sf0.1"
+    s = spark.read.parquet(f"{base}/statuses.parquet")
+    n = s.count()
+    exact = {r[0]: r[1] for r in s.select(F.explode(F.array_distinct(F.transform("tags", lambda t: F.lower(t))))
+                                          .alias("tag")).where("tag IS NOT NULL").groupBy("tag").count().collect()}
+    got = sketches.approx_top_hashtags(spark, base).orderBy("rank").collect()
+    assert [r["rank"] for r in got] == list(range(1, len(got) + 1)) and len(got) <= 10
+    tenth = sorted(exact.values(), reverse=True)[min(9, len(exact) - 1)]
+    returned = {r["tag"] for r in got}
+    for r in got:
+        assert abs(r["estimate"] - exact[r["tag"]]) <= 0.01 * n
+        assert exact[r["tag"]] >= tenth - 0.02 * n
+    for tag, c in exact.items():
+        if c > tenth + 0.02 * n:
+            assert tag in returned
