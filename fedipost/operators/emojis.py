@@ -74,13 +74,13 @@ class EmojiTable:
         return F.filter(self.pieces(c), lambda p: p.isin(keys))
 
 
-def convert_by_join(rows: DataFrame, key_cols: list[str], text_col: str, emoji_names: DataFrame) -> DataFrame:
-    """``key_cols`` and ``result``: the same replacement as ``EmojiTable.convert``, for tables of any size.
+def emoji_spans(rows: DataFrame, key_cols: list[str], text_col: str, emoji_names: DataFrame) -> DataFrame:
+    """``key_cols`` and ``spans``: the entries replaced in each text that has any, for tables of any size.
 
     Every (position, entry length) of a text is looked up in the table by an
     equi-join; per text the matches are scanned left to right, taking the
-    longest entry at each position and skipping what it covers, and the text
-    is rebuilt from the chosen spans.  Texts with no match are unchanged.
+    longest entry at each position and skipping what it covers.  Spans hold
+    the start, length, entry and name, in text order.
     """
     from fedipost.session import fits_broadcast
 
@@ -103,26 +103,39 @@ def convert_by_join(rows: DataFrame, key_cols: list[str], text_col: str, emoji_n
         *key_cols, "c.i", "c.len", "c.piece"
     ).where(F.char_length("piece") == F.col("len"))
     hits = cands.join(side, "piece").groupBy(*key_cols).agg(
-        F.array_sort(F.collect_list(F.struct("i", (-F.col("len")).alias("neg_len"), "name"))).alias("m")
+        F.array_sort(F.collect_list(F.struct("i", (-F.col("len")).alias("neg_len"), "name", "piece"))).alias("m")
     )
     chosen = hits.select(
         *key_cols,
         F.aggregate(
             "m",
-            F.struct(F.lit(1).alias("free"), F.array().cast("array<struct<i:int,len:int,name:string>>").alias("spans")),
+            F.struct(F.lit(1).alias("free"),
+                     F.array().cast("array<struct<i:int,len:int,name:string,emoji:string>>").alias("spans")),
             lambda acc, x: F.when(
                 x["i"] >= acc["free"],
                 F.struct(
                     (x["i"] - x["neg_len"]).alias("free"),
                     F.concat(acc["spans"], F.array(F.struct(x["i"].alias("i"), (-x["neg_len"]).alias("len"),
-                                                            x["name"].alias("name")))).alias("spans"),
+                                                            x["name"].alias("name"),
+                                                            x["piece"].alias("emoji")))).alias("spans"),
                 ),
             ).otherwise(acc),
         )["spans"].alias("spans"),
     )
+    return chosen
+
+
+def convert_by_join(rows: DataFrame, key_cols: list[str], text_col: str, emoji_names: DataFrame) -> DataFrame:
+    """``key_cols`` and ``result``: the same replacement as ``EmojiTable.convert``, for tables of any size.
+
+    The text is rebuilt from the spans ``emoji_spans`` chooses; texts with no
+    match are unchanged.
+    """
+    text = F.col(text_col)
+    chosen = emoji_spans(rows, key_cols, text_col, emoji_names)
     joined = rows.select(*key_cols, text.alias("_t")).join(chosen, list(key_cols), "left")
     rebuilt = F.aggregate(
-        F.coalesce(F.col("spans"), F.array().cast("array<struct<i:int,len:int,name:string>>")),
+        F.coalesce(F.col("spans"), F.array().cast("array<struct<i:int,len:int,name:string,emoji:string>>")),
         F.struct(F.lit(1).alias("at"), F.lit("").alias("out")),
         lambda acc, sp: F.struct(
             (sp["i"] + sp["len"]).alias("at"),

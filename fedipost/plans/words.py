@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fedipost.functions import text as T
 from fedipost.operators import tokens as K
-from fedipost.operators.emojis import EmojiTable, convert_by_join
+from fedipost.operators.emojis import EmojiTable, convert_by_join, emoji_spans
 from fedipost.plans.corpus import count_values
 from fedipost.session import fits_broadcast, spread, table
 
@@ -72,8 +72,12 @@ def convert_emojis(spark: SparkSession, base: str) -> DataFrame:
 def emoji_usage(spark: SparkSession, base: str) -> DataFrame:
     """Occurrences and posts of each known emoji."""
     names = table(spark, base, "emoji_names")
-    emojis = EmojiTable.from_frame(names)
-    rows = _posts(spark, base).select(emojis.found("sentiment_text").alias("found"))
+    posts = _posts(spark, base)
+    if EmojiTable.fits(names):
+        rows = posts.select(EmojiTable.from_frame(names).found("sentiment_text").alias("found"))
+    else:
+        spans = emoji_spans(posts, POST_KEY, "sentiment_text", names)
+        rows = spans.select(F.transform("spans", lambda sp: sp["emoji"]).alias("found"))
     counts = count_values(rows, "found", "emoji", "occurrences")
     return counts.join(F.broadcast(names.select("emoji", "name")), "emoji").select(
         "emoji", "name", "occurrences", "posts"
@@ -129,11 +133,17 @@ def emoji_usage_by_topic(spark: SparkSession, base: str) -> DataFrame:
     from fedipost.functions import labels as L
 
     names = table(spark, base, "emoji_names")
-    emojis = EmojiTable.from_frame(names)
     posts = _posts(spark, base).where(F.col("sentiment_text").isNotNull())
-    found = posts.select(
-        L.subject_tag("sentiment_text").alias("subject_tag"), emojis.found("sentiment_text").alias("found")
-    )
+    if EmojiTable.fits(names):
+        found = posts.select(
+            L.subject_tag("sentiment_text").alias("subject_tag"),
+            EmojiTable.from_frame(names).found("sentiment_text").alias("found"),
+        )
+    else:
+        spans = emoji_spans(posts, POST_KEY, "sentiment_text", names)
+        found = posts.select(*POST_KEY, L.subject_tag("sentiment_text").alias("subject_tag")).join(
+            spans, POST_KEY
+        ).select("subject_tag", F.transform("spans", lambda sp: sp["emoji"]).alias("found"))
     tagged = F.concat(
         F.transform("found", lambda v: F.struct(v.alias("v"), F.lit(1).alias("occ"), F.lit(0).alias("row"))),
         F.transform(F.array_distinct("found"), lambda v: F.struct(v.alias("v"), F.lit(0).alias("occ"),

@@ -173,3 +173,17 @@ def test_unknown_word_counts_equal_brute_force(spark, tables):
         best = B.best_term(w, terms)
         want[w] = (occ[w], rows[w], best[0] if best else None, best[1] if best else None)
     assert got == want
+
+
+def test_emoji_spans_count_like_the_compiled_table(spark, small):
+    from pyspark.sql import functions as F
+
+    from fedipost.operators.emojis import EmojiTable, emoji_spans
+    from fedipost.plans.corpus import count_values
+
+    posts = spark.read.parquet(f"{small}/post_exports.parquet")
+    names = spark.read.parquet(f"{small}/emoji_names.parquet")
+    a = count_values(posts.select(EmojiTable.from_frame(names).found("sentiment_text").alias("f")), "f", "e", "n")
+    spans = emoji_spans(posts, ["export_file", "line_no"], "sentiment_text", names)
+    b = count_values(spans.select(F.transform("spans", lambda sp: sp["emoji"]).alias("f")), "f", "e", "n")
+    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
