@@ -187,3 +187,16 @@ def test_emoji_spans_count_like_the_compiled_table(spark, small):
     spans = emoji_spans(posts, ["export_file", "line_no"], "sentiment_text", names)
     b = count_values(spans.select(F.transform("spans", lambda sp: sp["emoji"]).alias("f")), "f", "e", "n")
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+
+
+def test_large_emoji_tables_take_the_join_path(spark, small, monkeypatch):
+    from fedipost.operators import emojis
+
+    base_usage = sorted(map(tuple, words.emoji_usage(spark, small).collect()))
+    base_topic = sorted(map(tuple, words.emoji_usage_by_topic(spark, small).collect()))
+    base_conv = _by_key(words.convert_emojis(spark, small))
+    monkeypatch.setattr(emojis, "MAX_EMOJI_ENTRIES", 5)
+    assert not emojis.EmojiTable.fits(spark.read.parquet(f"{small}/emoji_names.parquet"))
+    assert sorted(map(tuple, words.emoji_usage(spark, small).collect())) == base_usage
+    assert sorted(map(tuple, words.emoji_usage_by_topic(spark, small).collect())) == base_topic
+    assert _by_key(words.convert_emojis(spark, small)) == base_conv
