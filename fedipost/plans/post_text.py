@@ -103,8 +103,18 @@ def remove_stopwords(spark: SparkSession, base: str, words: list[str] | None = N
 
 
 def clean_text_patterns(spark: SparkSession, base: str, skip: tuple[str, ...] = ()) -> DataFrame:
-    """The pattern chain, lower-casing and stop-word removal as final_text."""
-    words = load_stop_words(table(spark, base, "stop_words"))
+    """The pattern chain, lower-casing and stop-word removal as final_text.
+
+    Stop-word lists too large to inline are removed with the join path.
+    """
+    stop_words = table(spark, base, "stop_words")
+    try:
+        words = load_stop_words(stop_words)
+    except ValueError:
+        chain = _posts(spark, base).select(*POST_KEY, T.clean_patterns("sentiment_text", None, skip).alias("t"))
+        if "remove_stopwords" in skip:
+            return chain.withColumnRenamed("t", "final_text")
+        return remove_stopwords_by_join(chain, POST_KEY, "t", stop_words).withColumnRenamed("result", "final_text")
     return _posts(spark, base).select(
         *POST_KEY, T.clean_patterns("sentiment_text", words, skip).alias("final_text")
     )

@@ -52,12 +52,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     shared_dir(spark)
 
 
-def bounded_rows(df: DataFrame, limit: int = MAX_LITERAL_ROWS) -> list:
+def bounded_rows(df: DataFrame, limit: int | None = None) -> list:
     """Collect a small resource table, refusing when it exceeds ``limit`` rows.
 
     Used only for fixed word lists (stop words, emoji names) that are embedded
     in expressions; the check makes the size bound explicit instead of assumed.
     """
+    limit = MAX_LITERAL_ROWS if limit is None else limit
     rows = df.limit(limit + 1).collect()
     if len(rows) > limit:
         raise ValueError(f"resource table has more than {limit} rows")

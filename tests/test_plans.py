@@ -71,3 +71,14 @@ def test_status_upsert_is_idempotent(spark, small, scratch):
     got = sorted(map(tuple, again.collect()), key=str)
     want = sorted(map(tuple, merge_status_edits(s).collect()), key=str)
     assert got == want
+
+
+def test_large_stop_word_lists_take_the_join_path(spark, small, monkeypatch):
+    from fedipost import session
+
+    inline = {(r[0], r[1]): r[2] for r in post_text.clean_text_patterns(spark, small).collect()}
+    plain = {(r[0], r[1]): r[2] for r in post_text.remove_stopwords(spark, small).collect()}
+    monkeypatch.setattr(session, "MAX_LITERAL_ROWS", 10)
+    joined = {(r[0], r[1]): r[2] for r in post_text.clean_text_patterns(spark, small).collect()}
+    assert joined == inline
+    assert {(r[0], r[1]): r[2] for r in post_text.remove_stopwords(spark, small).collect()} == plain
