@@ -8,11 +8,12 @@ collapses frequent words before the exchange.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fedipost.functions import labels as L
 from fedipost.functions import text as T
+from fedipost.operators.collection import top_n_per_group
 from fedipost.plans.post_text import load_stop_words
 from fedipost.session import spread, table
 
@@ -63,12 +64,11 @@ def top_terms_by_topic(spark: SparkSession, base: str, k: int = 10) -> DataFrame
     )
     rows = labelled.select("subject_tag", F.explode("terms").alias("term"))
     counts = rows.groupBy("subject_tag", "term").agg(F.count(F.lit(1)).alias("occurrences"))
-    w = Window.partitionBy("subject_tag").orderBy(F.col("occurrences").desc(), F.col("term").asc())
-    return (
-        counts.withColumn("rank", F.row_number().over(w))
-        .where(F.col("rank") <= k)
-        .select("subject_tag", F.col("rank").cast("int").alias("rank"), "term", "occurrences")
-    )
+    # A topic's vocabulary is ranked in hash buckets of terms first, so a large
+    # k never puts a whole topic's vocabulary in one task.
+    order = [F.col("occurrences").desc(), F.col("term").asc()]
+    ranked = top_n_per_group(counts, ["subject_tag"], order, k, "rank", salt_cols=["term"])
+    return ranked.select("subject_tag", "rank", "term", "occurrences")
 
 
 def topic_summary(spark: SparkSession, base: str) -> DataFrame:
