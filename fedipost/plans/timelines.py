@@ -119,6 +119,8 @@ def account_post_counts(spark: SparkSession, base: str) -> DataFrame:
         F.col("account").isNotNull() & F.col("account.id").isNotNull()
     )
     created = S.parse_instant("created_at")
+    # Current versions hold one row per id, so counting rows counts statuses;
+    # the set of timeline lists per account stays as small as the hashtags.
     per_status = cur.select(
         F.col("account.id").alias("account_id"),
         F.struct(
@@ -127,13 +129,12 @@ def account_post_counts(spark: SparkSession, base: str) -> DataFrame:
         ).alias("latest"),
         created.alias("created_ts"),
         F.col("account.bot").alias("bot"),
-        F.explode("timelines").alias("timeline"),
-        "id",
+        "timelines",
     )
     agg = per_status.groupBy("account_id").agg(
         F.max("latest").alias("latest"),
-        F.count_distinct("id").alias("statuses"),
-        F.count_distinct("timeline").alias("timelines"),
+        F.count(F.lit(1)).alias("statuses"),
+        F.size(F.array_distinct(F.flatten(F.collect_set("timelines")))).cast("bigint").alias("timelines"),
         F.min("created_ts").alias("first_created"),
         F.max("created_ts").alias("last_created"),
         F.bool_or(F.coalesce(F.col("bot"), F.lit(False))).alias("bot"),
