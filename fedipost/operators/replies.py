@@ -154,10 +154,14 @@ def reply_error_summary(translation_replies: DataFrame, stance_replies: DataFram
     )
     failed = rows.where(F.col("error").isNotNull()).withColumn("kind", error_kind("error"))
     joined = failed.join(ever_ok, ["service", "request_key"], "left")
-    return joined.groupBy("service", "kind").agg(
-        F.count(F.lit(1)).alias("failures"),
-        F.count_distinct("request_key").alias("keys"),
-        F.count_distinct(F.when(F.col("ok").isNull(), F.col("request_key"))).alias("keys_never_succeeded"),
+    # Per key first, then per kind: two plain aggregations instead of distinct counts.
+    per_key = joined.groupBy("service", "kind", "request_key").agg(
+        F.count(F.lit(1)).alias("n"), F.max(F.col("ok").isNull()).alias("never")
+    )
+    return per_key.groupBy("service", "kind").agg(
+        F.sum("n").cast("bigint").alias("failures"),
+        F.count(F.lit(1)).alias("keys"),
+        F.count(F.when(F.col("never"), 1)).alias("keys_never_succeeded"),
     )
 
 
