@@ -174,10 +174,14 @@ def collect_all_timelines(
 def count_posts(statuses: DataFrame, cap: int = DEFAULT_CAP, threshold: int = MIN_LENGTH) -> DataFrame:
     """Raw, kept and collected row counts per timeline."""
     kept = stripped_length("content") > threshold
-    return statuses.groupBy("instance", "hashtag").agg(
-        F.count(F.lit(1)).alias("raw_rows"),
-        F.count(F.when(kept, F.lit(1))).alias("kept_rows"),
-        F.count_distinct(F.when(kept, F.col("id"))).alias("distinct_kept_ids"),
+    # Per id first (partial, so repeats collapse on the mappers), then per timeline.
+    per_id = statuses.groupBy("instance", "hashtag", "id").agg(
+        F.count(F.lit(1)).alias("raw"), F.count(F.when(kept, F.lit(1))).alias("kept")
+    )
+    return per_id.groupBy("instance", "hashtag").agg(
+        F.sum("raw").cast("bigint").alias("raw_rows"),
+        F.sum("kept").cast("bigint").alias("kept_rows"),
+        F.count(F.when((F.col("kept") > 0) & F.col("id").isNotNull(), F.lit(1))).alias("distinct_kept_ids"),
     ).withColumn("collected", F.least(F.col("kept_rows"), F.lit(cap).cast("bigint")))
 
 
