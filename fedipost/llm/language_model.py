@@ -23,7 +23,7 @@ CODES = 16 << 8
 KINDS = 4  # features: previous word, the two skips before it, and the previous pair
 ROUNDS = 2
 RATE = 0.7
-BLOCK_BYTES = 64 << 20
+BLOCK_BYTES = 16 << 20
 BATCH = 1 << 17
 
 
