@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import functools
+import gc
 import os
+import re
+from array import array
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from fedipost.llm.common import documents, map_rows, text_of
 
 # Words a worker remembers; at about 200 bytes each.
-MEMO_WORDS = 700_000
+MEMO_WORDS = 1_200_000
 CHUNK_CHARS = 32_768
 OVERLAP_CHARS = 256
 LIMIT_TOKENS = 2048
+# Small letters of Latin-1 in UTF-8.
+_SMALL_LETTERS = re.compile(rb"(?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+").fullmatch
 
 
 def tokenizer_file(path: str | None = None) -> str:
@@ -39,23 +44,55 @@ class WordEncoder:
 
     The library encodes each new word once; its ids are remembered.  Such a tokenizer
     gives a text the ids of its words in order, so the result is the library's own.
+
+    Most new words are known ones with a capital or a comma.  A tokenizer that lower-cases
+    and cuts between letters and punctuation gives them the known word's ids and the mark's,
+    which is tried out when the encoder is made.
     """
 
     def __init__(self, path: str, words: int = MEMO_WORDS) -> None:
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
+
         self.tokenizer, self.words = load_tokenizer(path), words
         self.memo: dict[bytes, bytes] = {}
+        # Small letters need no normalizing or cutting, which take most of the time.
+        self.letters = Tokenizer.from_str(self.tokenizer.to_str())
+        self.letters.normalizer = normalizers.Sequence([])
+        self.letters.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        plain, odd = self._ids(self.letters, ["trial", "été"]), self._ids(self.tokenizer, ["trial", "été", "Trial.,", ".,"])
+        self.cuts = odd[:2] == plain and odd[2] == plain[0] + odd[3]
+
+    @staticmethod
+    def _ids(tokenizer, words: list[str]) -> list[bytes]:
+        return [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def _encode_new(self, tokenizer, words: list[bytes]) -> None:
+        for at in range(0, len(words), 20_000):
+            part = words[at : at + 20_000]
+            self.memo.update(zip(part, self._ids(tokenizer, [w.decode() for w in part]), strict=True))
 
     def learn(self, texts: list[list[bytes]]) -> None:
         """Encode all words of ``texts`` that are not known yet."""
-        new = {w for words in texts for w in words if w not in self.memo}
+        new = set().union(*texts).difference(self.memo)
         if len(self.memo) + len(new) > self.words:
             self.memo = {}
-            new = {w for words in texts for w in words}
-        order = list(new)
-        for at in range(0, len(order), 20_000):
-            part = order[at : at + 20_000]
-            found = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
-            self.memo.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(part, found, strict=True))
+            new = set().union(*texts)
+        if not self.cuts:
+            return self._encode_new(self.tokenizer, list(new))
+        cores, others, marked = set(), [], []
+        for w in new:
+            core = w.lower().rstrip(b".,")
+            if _SMALL_LETTERS(core):
+                cores.add(core)
+                if core != w:
+                    marked.append((w, core, w[len(core) :]))
+            else:
+                others.append(w)
+        others += {m for _, _, m in marked if m}.difference(self.memo, others)
+        self._encode_new(self.letters, list(cores.difference(self.memo)))
+        self._encode_new(self.tokenizer, others)
+        memo = self.memo
+        memo.update([(w, memo[core] + memo[mark] if mark else memo[core]) for w, core, mark in marked])
 
     def encode(self, texts: list[str], block: int = 4 << 20):
         """The ids of each text as an array of 32-bit numbers, in order."""
@@ -65,8 +102,12 @@ class WordEncoder:
             while end < len(texts) and size < block:
                 size += len(texts[end])
                 end += 1
-            words = [t.encode().split() for t in texts[at:end]]
-            self.learn(words)
+            gc.disable()  # millions of words without cycles: looking for some takes a third of the time
+            try:
+                words = [t.encode().split() for t in texts[at:end]]
+                self.learn(words)
+            finally:
+                gc.enable()
             for w in words:
                 yield np.frombuffer(b"".join(map(self.memo.__getitem__, w)), "<u4")
             at = end
