@@ -47,7 +47,7 @@ def position(column: Column, kind: str) -> Column:
     return F.coalesce(F.signum(column) * F.log1p(F.abs(column)), F.lit(0.0)).cast("double")
 
 
-def _keys(dimensions: int) -> Column:
+def _keys(rows: DataFrame, dimensions: int) -> Column:
     """Sort key of a row in its node's dimension: position, then content, then doc_id."""
     place = F.get(F.array(*(F.col(f"d{i}") for i in range(dimensions))), F.col("dimension"))
     parts = ((place * (2**48 - 1)).cast("long"), F.col("content"), F.xxhash64("doc_id"))
@@ -70,7 +70,7 @@ def _narrow(cut: Cut, bins: list) -> None:
 
 
 def kd_shards(meta: DataFrame, shards: int, dimensions: int) -> DataFrame:
-    """Add ``shard`` to ``meta`` (doc_id, size, content, d0, d1, ... in 0 to 1).
+    """Add ``shard`` to ``meta`` (doc_id, size, content, node 0, d0, d1, ... in 0 to 1).
 
     A node of n shards is cut at the weighted median (for odd n, at the share of its left
     half) of the dimension in which it is widest, until each leaf is one shard.  All nodes
@@ -78,7 +78,8 @@ def kd_shards(meta: DataFrame, shards: int, dimensions: int) -> DataFrame:
     the executors, so the driver sees at most 4096 sums a node.  Rows of equal content and
     metadata stay together unless they alone outweigh the tolerance.
     """
-    rows, counts = meta.withColumn("node", F.lit(0)), {0: shards}
+    spark = meta.sparkSession
+    rows, counts = meta, {0: shards}
     while any(n > 1 for n in counts.values()):
         extent = [f"max(d{i}) - min(d{i}) AS w{i}" for i in range(dimensions)]
         sums = rows.groupBy("node").agg(F.sum("size").alias("weight"), *map(F.expr, extent)).collect()
@@ -90,7 +91,7 @@ def kd_shards(meta: DataFrame, shards: int, dimensions: int) -> DataFrame:
         if not cuts:  # no rows at all
             break
         while open_cuts := [c for c in cuts.values() if not c.done]:
-            inside = _with_cuts(rows, open_cuts, dimensions).where(F.col("key").startswith(F.col("prefix")))
+            inside = _with_cuts(spark, rows, open_cuts, dimensions).where(F.col("key").startswith(F.col("prefix")))
             digits = F.col("key").substr(F.length("prefix") + 1, F.lit(DIGITS))
             bins = (
                 inside.groupBy("node", digits.alias("digits"))
@@ -99,7 +100,7 @@ def kd_shards(meta: DataFrame, shards: int, dimensions: int) -> DataFrame:
             )
             for c in open_cuts:
                 _narrow(c, [b for b in bins if b["node"] == c.node])
-        moved = _with_cuts(rows, list(cuts.values()), dimensions)
+        moved = _with_cuts(spark, rows, list(cuts.values()), dimensions, "left")
         start = F.col("key").substr(F.lit(1), F.length("prefix"))
         right = (start > F.col("prefix")) | (start == F.col("prefix")) & ~F.col("takes")
         # A node's number is its first shard's.
@@ -108,19 +109,13 @@ def kd_shards(meta: DataFrame, shards: int, dimensions: int) -> DataFrame:
     return rows.withColumnRenamed("node", "shard")
 
 
-def _with_cuts(rows: DataFrame, cuts: list[Cut], dimensions: int) -> DataFrame:
-    """Rows with the cut of their node, null where the node isn't cut, and their sort key in it.
-
-    The cuts are one literal array, with at most one entry per shard.
-    """
-    own = {c.node: c for c in cuts}
-    kind = "struct<dimension:int,prefix:string,takes:boolean,left_shards:int>"
-    entries = (
-        F.struct(F.lit(c.dimension), F.lit(c.prefix), F.lit(c.takes), F.lit(c.left)).cast(kind) if (c := own.get(n)) else F.lit(None).cast(kind)
-        for n in range(max(own) + 1)
+def _with_cuts(spark: SparkSession, rows: DataFrame, cuts: list[Cut], dimensions: int, how: str = "inner") -> DataFrame:
+    """Rows with the cut of their node; the cut table has a row per node, at most one per shard."""
+    table = spark.createDataFrame(
+        [(c.node, c.dimension, c.prefix, c.takes, c.left) for c in cuts],
+        "node int, dimension int, prefix string, takes boolean, left_shards int",
     )
-    found = rows.withColumn("cut", F.get(F.array(*entries), F.col("node"))).select(*rows.columns, "cut.*")
-    return found.withColumn("key", _keys(dimensions))
+    return rows.join(F.broadcast(table), "node", how).withColumn("key", _keys(rows, dimensions))
 
 
 def number_rows(rows: DataFrame, group: str, order: str) -> DataFrame:
@@ -152,7 +147,7 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS, dimensions: tuple[str
     places = [position(F.col(d), kinds[d]).alias(f"p{i}") for i, d in enumerate(dimensions)]
     own = plain.select(
         "doc_id", "size", F.crc32(text_of().cast("binary")).alias("text_crc32"), F.xxhash64(text_of()).alias("content"), *places
-    )
+    ).withColumn("node", F.lit(0))
     own = stored(own, "metadata")
     ends = own.agg(*(f(f"p{i}").alias(f"{n}{i}") for i in range(len(places)) for n, f in (("low", F.min), ("high", F.max)))).first()
     scaled = {}
