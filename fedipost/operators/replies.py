@@ -173,17 +173,14 @@ def append_new_replies(store_path: str, new_replies: DataFrame, columns: list[st
     evaluation.  Rows are then compared with the log on every column with
     null-safe equality, so storing the same replies twice adds nothing.
     """
-    from fedipost.session import fresh_dir
+    from fedipost.session import fresh_dir, path_exists
 
     spark = new_replies.sparkSession
     staging = fresh_dir(spark, "reply-staging")
     new_replies.select(*columns).write.parquet(staging)
     incoming = spark.read.parquet(staging).dropDuplicates()
-    try:
+    if path_exists(spark, store_path):
         existing = spark.read.parquet(store_path).select(*columns)
-    except Exception:
-        existing = None
-    if existing is not None:
         cond = [incoming[c].eqNullSafe(existing[c]) for c in columns]
         incoming = incoming.join(existing, cond, "left_anti")
     fresh = fresh_dir(spark, "reply-new")
@@ -236,6 +233,8 @@ def refresh_replies(
     batches run against the service at the same time.  Returns the number
     of new reply rows appended to the reply log at ``store_path``.
     """
+    from fedipost.session import path_exists
+
     spark = requests.sparkSession
     if kind == "translation":
         schema, columns, text_col = TRANSLATION_REPLY_SCHEMA, TRANSLATION_REPLY_COLUMNS, "source_text"
@@ -243,9 +242,9 @@ def refresh_replies(
         schema, columns, text_col = STANCE_REPLY_SCHEMA, STANCE_REPLY_COLUMNS, "request_text"
     else:
         raise ValueError(f"unknown reply kind {kind!r}")
-    try:
+    if path_exists(spark, store_path):
         stored = spark.read.parquet(store_path).select(*columns)
-    except Exception:
+    else:
         stored = spark.createDataFrame([], schema)
     pending = pending_requests(requests, stored, text_col).select("request_key", text_col)
     todo = pending.repartition(max_parallel_calls, "request_key")

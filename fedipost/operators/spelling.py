@@ -118,7 +118,7 @@ def word_tokens(rows: DataFrame, key_cols: Sequence[str], text_col: str) -> Data
 
 def spelling_map(tokens: DataFrame, terms: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """Correction of every distinct word that is not a term and holds no digit."""
-    vocab = tokens.where(F.col("word").isNotNull() & ~F.col("word").rlike(r"\p{Nd}")).select("word").distinct()
+    vocab = tokens.where(F.col("word").isNotNull() & ~F.col("word").rlike(r"\p{N}")).select("word").distinct()
     unknown = vocab.join(_maybe_broadcast(terms.select(F.col("term").alias("word"))), "word", "left_anti")
     return best_corrections(unknown, terms, max_distance)
 

@@ -8,7 +8,9 @@ mapper before the shuffle instead of landing whole on one reducer.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # ISO 8601 instant: date, 'T', time, optional 1-6 digit fraction, then 'Z'
@@ -151,18 +153,25 @@ def late_statuses(statuses: DataFrame, threshold_hours: float = 24.0) -> DataFra
     )
 
 
+def complete_batches(spark: SparkSession, store_path: str, batch_id: str = "*") -> list[str]:
+    """Folders of a status log whose write was finished, for one batch or all."""
+    root = store_path.rstrip("/")
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/batch={batch_id}/try=*/_SUCCESS")
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []
+    return sorted(f.getPath().getParent().toString() for f in found)
+
+
 def upsert_statuses(store_path: str, new_rows: DataFrame, batch_id: str) -> DataFrame:
     """Add one batch of raw rows to the status log at ``store_path`` and return the current table.
 
     The log keeps each batch under ``batch=<batch_id>``; a batch already
     stored is not written again, so re-merging the same input changes
     nothing, while a late-arriving older version cannot replace a newer one
-    because the current row is chosen by version order, not arrival.
+    because the current row is chosen by version order, not arrival.  Every
+    write gets a folder of its own, and one that a crash left half-written is
+    neither read nor taken for the batch.
     """
     spark = new_rows.sparkSession
-    target = f"{store_path.rstrip('/')}/batch={batch_id}"
-    path = spark._jvm.org.apache.hadoop.fs.Path(target)
-    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        new_rows.write.mode("errorifexists").parquet(target)
-    return merge_status_edits(spark.read.parquet(store_path).drop("batch"))
+    if not complete_batches(spark, store_path, batch_id):
+        new_rows.write.parquet(f"{store_path.rstrip('/')}/batch={batch_id}/try={uuid.uuid4().hex}")
+    return merge_status_edits(spark.read.schema(new_rows.schema).parquet(*complete_batches(spark, store_path)))

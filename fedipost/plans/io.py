@@ -50,8 +50,9 @@ def write_posts_csv(spark: SparkSession, base: str) -> DataFrame:
 
 
 def write_result(df: DataFrame, path: str) -> DataFrame:
-    """Write a result table as CSV (header even when empty, overwriting) and read it back."""
-    write_csv_folder(df, path, overwrite=True)
+    """Write a result table as CSV in file order (header even when empty, overwriting) and read it back."""
+    order = [c for c in ("export_file", "line_no") if c in df.columns]
+    write_csv_folder(df, path, overwrite=True, order_by=order)
     back = df.sparkSession.read.options(header=True, multiLine=True, escape='"').schema(
         ", ".join(f"`{c}` STRING" for c in df.columns)
     ).csv(path)
@@ -151,35 +152,37 @@ def continue_collection(statuses: DataFrame, posts_path: str, cap: int = C.DEFAU
     """Continue a collection whose posts are stored at ``posts_path``; return how many posts were added.
 
     The state of a stopped run is read from its own posts table: the kept
-    count is the number of posts and the cursor is the page cursor stored
-    with the newest one.  New posts continue the positions, are read page by
-    page below that cursor, and are written as one new ``run=<n>`` folder, so
-    each run's posts and its new state land together and none is written twice.
+    count is the number of posts, and reading goes on at the last one's id, also
+    where the cap cut its page.  New posts continue the positions and are written
+    as one new ``run=<n>`` folder, so each run's posts and its new state land
+    together and none is written twice.
     """
     spark = statuses.sparkSession
     jvm = spark._jvm
     root = jvm.org.apache.hadoop.fs.Path(posts_path)
     fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
-    kept, cursor, run = 0, None, 0
+    kept, cursor, run, again = 0, None, 0, 0
     if fs.exists(root):
         done = spark.read.parquet(posts_path)
-        last = done.orderBy(F.col("position").desc()).select("position", "cursor_after", "run").first()
+        last = done.orderBy(F.col("position").desc()).select("position", "post_id").first()
         if last is not None:
-            kept, cursor = int(last["position"]), last["cursor_after"]
+            kept, cursor = int(last["position"]), last["post_id"]
+            # A status saved several times may be cut in between: its stored rows are read again and skipped.
+            again = done.where(F.col("post_id") == cursor).count()
             run = int(done.agg(F.max("run")).first()[0]) + 1
     if kept >= cap:
         return 0
     rows = C.select_timeline(statuses, instance, hashtag)
     if cursor is not None:
-        rows = rows.where(C.id_number("id") < F.lit(cursor).try_cast("decimal(20,0)"))
-    posts, _ = C.collect_by_pages(rows, instance, hashtag, cap - kept, page_size)
+        rows = rows.where(C.id_number("id") <= F.lit(cursor).try_cast("decimal(20,0)"))
+    posts, _ = C.collect_by_pages(rows, instance, hashtag, cap - kept + again, page_size)
     added = posts.select(
         (F.col("raw_position").cast("long")).alias("raw_position"), "post_id", "cursor_after", "sentiment_text"
     )
     w = Window.orderBy("raw_position")
     numbered = added.select(
-        (F.row_number().over(w) + F.lit(kept)).cast("int").alias("position"), "post_id", "cursor_after",
+        (F.row_number().over(w) + F.lit(kept - again)).cast("int").alias("position"), "post_id", "cursor_after",
         "sentiment_text",
-    )
+    ).where(F.col("position") > kept)
     numbered.write.mode("errorifexists").parquet(f"{posts_path.rstrip('/')}/run={run}")
     return spark.read.parquet(f"{posts_path.rstrip('/')}/run={run}").count()

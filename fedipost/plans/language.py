@@ -20,22 +20,14 @@ POST_KEY = ["export_file", "line_no"]
 POST_COLUMNS = ["export_file", "line_no", "created_at", "username", "sentiment_text", "url"]
 
 
-_FITTED: dict[tuple[str, str], str] = {}
-
-
 def fitted_profiles(spark: SparkSession, base: str, samples: DataFrame | None = None) -> DataFrame:
     """Profiles fitted on the language_samples table (or ``samples``), stored as a table.
 
-    The profiles of a folder's samples are fitted once per application and
-    reused by every later job of that application.
+    Every call fits anew, so changed samples count at once; pass the result on to
+    use the same profiles in several jobs.
     """
-    if samples is not None:
-        return G.store_profiles(G.fit_profiles(samples))
-    key = (spark.sparkContext.applicationId, base)
-    if key not in _FITTED:
-        stored = G.store_profiles(G.fit_profiles(table(spark, base, "language_samples")))
-        _FITTED[key] = stored.inputFiles()[0].rsplit("/", 1)[0]
-    return spark.read.parquet(_FITTED[key])
+    samples = table(spark, base, "language_samples") if samples is None else samples
+    return G.store_profiles(G.fit_profiles(samples))
 
 
 def fit_language_profiles(spark: SparkSession, base: str) -> DataFrame:
@@ -147,7 +139,7 @@ def pending_translation_requests(spark: SparkSession, base: str) -> DataFrame:
 
 def language_mix(spark: SparkSession, base: str) -> DataFrame:
     """Statuses per timeline and detected language, with agreement of the declared language."""
-    cur = spread(S.current_with_timeline(table(spark, base, "statuses")))
+    cur = S.current_with_timeline(table(spark, base, "statuses"))
     labels = G.detect_language(
         cur.select("id", T.strip_markup("content").alias("text")), fitted_profiles(spark, base), ["id"], "text"
     )

@@ -123,7 +123,7 @@ def preprocess(
     if config.limit is not None and config.limit < 0:
         raise ValueError("limit must not be negative")
     columns = posts.columns
-    rows = spread(posts)
+    rows = posts
     if config.lang_mode in ("drop", "translate"):
         if profiles is None:
             raise ValueError("language handling needs fitted profiles")

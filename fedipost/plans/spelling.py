@@ -46,8 +46,8 @@ def unknown_word_counts(spark: SparkSession, base: str) -> DataFrame:
     """Words missing from the dictionary: frequency, posts and proposed correction."""
     terms = table(spark, base, "term_frequencies")
     tokens = P.word_tokens(_lower_posts(spark, base), POST_KEY, "text")
-    words = tokens.where(F.col("word").isNotNull() & ~F.col("word").rlike(r"\p{Nd}"))
-    unknown = words.join(F.broadcast(terms.select(F.col("term").alias("word"))), "word", "left_anti")
+    words = tokens.where(F.col("word").isNotNull() & ~F.col("word").rlike(r"\p{N}"))
+    unknown = words.join(terms.select(F.col("term").alias("word")), "word", "left_anti")
     per_post = unknown.groupBy(*POST_KEY, "word").agg(F.count(F.lit(1)).alias("n"))
     counts = per_post.groupBy("word").agg(
         F.sum("n").cast("bigint").alias("occurrences"), F.count(F.lit(1)).alias("posts")

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 MAX_LITERAL_ROWS = 50_000
 # Broadcast a resource table only when its estimated size is below this.
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+# Inputs above this size are never repartitioned only to occupy more cores.
+MAX_SPREAD_BYTES = 1024 * 1024 * 1024
 
 
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -27,7 +29,7 @@ def shared_dir(spark: SparkSession) -> str:
     session without the setting gets a fresh temporary folder of its own.
     """
     global _LOCAL_FALLBACK
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder")
@@ -52,6 +54,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     shared_dir(spark)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists in its file system; errors other than its absence are raised."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
 def bounded_rows(df: DataFrame, limit: int | None = None) -> list:
     """Collect a small resource table, refusing when it exceeds ``limit`` rows.
 
@@ -77,10 +85,11 @@ def fits_broadcast(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
 def spread(df: DataFrame) -> DataFrame:
     """Give narrow inputs enough partitions for the cores before heavy text work.
 
-    A small file stored as one row group scans as one task; large inputs
-    already scan as many splits and are returned untouched, with no shuffle.
+    A small file stored as one row group scans as one task; inputs of more than
+    ``MAX_SPREAD_BYTES`` are returned untouched, with no shuffle.  Only for direct
+    table scans: counting the partitions of a join or aggregate would run it.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if fits_broadcast(df, MAX_SPREAD_BYTES) and df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df

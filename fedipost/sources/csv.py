@@ -16,18 +16,6 @@ from fedipost.session import fresh_dir
 POST_CSV_COLUMNS = ["created_at", "username", "sentiment_text", "url"]
 
 READ_OPTIONS = {"header": True, "multiLine": True, "escape": '"', "quote": '"', "encoding": "UTF-8"}
-WRITE_OPTIONS = {
-    "header": True,
-    "escape": '"',
-    "quote": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-    "emptyValue": "",
-    "nullValue": "",
-    "encoding": "UTF-8",
-}
-
-
 def read_posts_csv(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
     """Rows of every CSV file under ``root``, all columns as text.
 
@@ -52,20 +40,41 @@ def read_posts_csv(spark: SparkSession, root: str, columns: list[str] | None = N
     return with_pos.select("export_file", F.row_number().over(w).cast("bigint").alias("line_no"), *columns)
 
 
-def write_csv_folder(df: DataFrame, path: str, overwrite: bool = True) -> None:
-    """Write ``df`` as CSV parts with a header under ``path``.
+def write_csv_folder(df: DataFrame, path: str, overwrite: bool = True, order_by: list[str] | None = None) -> None:
+    """Write ``df`` as CSV parts with a header each under ``path``, in ``order_by`` order from part to part.
+
+    Fields are quoted as ``csv_field`` does, so edge spaces survive any reader.
 
     With ``overwrite`` (the default for result files) Spark replaces what the
     folder held; otherwise an existing folder is an error.  An empty frame
     still gets one part holding only the header.
     """
-    df.write.mode("overwrite" if overwrite else "errorifexists").options(**WRITE_OPTIONS).csv(path)
+    header = ",".join(csv_name(c) for c in df.columns)
+    rows = df.orderBy(*order_by) if order_by else df
+    line = F.concat_ws(",", *(csv_field(c) for c in df.columns))
+    first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0  # of its part
+    lines = rows.select(F.when(first, F.concat(F.lit(header + "\n"), line)).otherwise(line).alias("value"))
+    if df.isEmpty():
+        lines = df.sparkSession.createDataFrame([(header,)], "value string").coalesce(1)
+    lines.write.mode("overwrite" if overwrite else "errorifexists").option("lineSep", "\n").text(path)
+    # Spark's text writer ends the names of its parts in .txt.
+    folder = df.sparkSession._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(df.sparkSession._jsc.hadoopConfiguration())
+    for part in fs.listStatus(folder):
+        name = part.getPath().getName()
+        if name.startswith("part-") and name.endswith(".txt"):
+            fs.rename(part.getPath(), folder.suffix(f"/{name.removesuffix('.txt')}.csv"))
 
 
 # A field is quoted when it holds a comma, a quote, CR or LF, or starts or ends with a space or tab.
 NEEDS_QUOTES = r'[,"\r\n]|^[ \t]|[ \t]$'
 
 
+def csv_name(column: str) -> str:
+    """A column name as a header field."""
+    return column if not any(ch in column for ch in ',"\r\n') else '"' + column.replace('"', '""') + '"'
+
+
 def csv_field(c: Column | str) -> Column:
     """One CSV field: quoted (quotes doubled) only when needed; null and empty both give ''."""
     c = F.col(c) if isinstance(c, str) else c
@@ -92,7 +101,7 @@ def write_single_csv(
         return False
     staging = fresh_dir(spark, "csv-staging")
     cols = columns or df.columns
-    header = ",".join(c if not any(ch in c for ch in ',"\r\n') else '"' + c.replace('"', '""') + '"' for c in cols)
+    header = ",".join(csv_name(c) for c in cols)
     keys = [F.col(c) for c in (order_by or [])] + [F.monotonically_increasing_id()]
     body = df.select(F.lit(1).alias("_part"), F.struct(*keys).alias("_key"),
                      F.concat_ws(",", *[csv_field(c) for c in cols]).alias("value"))

@@ -37,6 +37,8 @@ def read_statuses(
     Malformed JSON fails the job, unless ``quarantine_path`` is given: then
     the text of malformed records is written there and the rest is returned.
     """
+    if pages and not _line_files(spark, path).isEmpty():
+        raise ValueError(f"{path} holds files with one status per line; read them with pages=False")
     reader = spark.read.option("multiLine", pages).option("timestampFormat", TIMESTAMP_FORMAT)
     if quarantine_path is None:
         return reader.schema(STATUS_SCHEMA).option("mode", "FAILFAST").json(path).select(*STATUS_COLUMNS)
@@ -48,6 +50,14 @@ def read_statuses(
     return raw.where(F.col(CORRUPT).isNull()).select(*STATUS_COLUMNS)
 
 
+def _line_files(spark: SparkSession, path: str) -> DataFrame:
+    """Files with more than one JSON value, of which a page reader would return only the first.
+
+    Only between such values does a closing brace end a line and an opening one follow.
+    """
+    return spark.read.text(path, wholetext=True).where(F.col("value").rlike(r"\}[ \t\r]*\n\s*\{")).select("value")
+
+
 def write_statuses(statuses: DataFrame, path: str, by_timeline: bool = False) -> None:
     """Save statuses as JSON Lines, optionally in instance=/hashtag= folders."""
     w = statuses.write.mode("errorifexists").option("timestampFormat", TIMESTAMP_FORMAT)

@@ -17,6 +17,7 @@ from fedipost.functions import labels as L
 from fedipost.functions import text as T
 from fedipost.operators import collection as C
 from fedipost.operators.statuses import parse_instant
+from fedipost.session import path_exists
 
 WATERMARK = "30 days"
 
@@ -117,11 +118,8 @@ def dedupe_statuses_stream(spark: SparkSession, source: str, sink: str, checkpoi
         firsts = batch.groupBy("id").agg(
             F.min(F.struct("fetched_at", "hashtag", "content")).alias("f")
         ).select("id", "f.hashtag", "f.fetched_at", "f.content")
-        try:
+        if path_exists(spark, sink):
             seen = spark.read.parquet(sink).where(F.col("batch") < batch_id)
-        except Exception:
-            seen = None
-        if seen is not None:
             horizon = batch.agg(F.min("fetched_at")).first()[0]
             if horizon is not None:
                 seen = seen.where(F.col("fetched_at") >= F.lit(horizon) - F.expr(f"INTERVAL {WATERMARK}"))

@@ -50,8 +50,3 @@ def odd(data_root) -> str:
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="fedipost-scratch-")
-
-
-def one_col(spark, values, name="t"):
-    """A single string column frame built from ``values`` (None allowed)."""
-    return spark.createDataFrame([(v,) for v in values], f"{name} string")

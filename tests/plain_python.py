@@ -15,7 +15,7 @@ TOKEN = regex.compile(
     rf"|(?<=[{WD}])(?i:['’](?:s|re|ve|ll|d|m))(?![{WD}])|[{WD}]+|[^{WS}]"
 )
 WORD = regex.compile(r"[\p{L}\p{N}]+(?:['’][\p{L}\p{N}]+)*")
-DIGIT = regex.compile(r"\p{Nd}")
+DIGIT = regex.compile(r"\p{N}")
 
 
 def tokens(text):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import one_col
+from _frames import one_col
 
 from fedipost.operators import language as G
 from fedipost.plans import language

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import one_col
+from _frames import one_col
 from pyspark.sql import functions as F
 
 from fedipost.functions import labels as L

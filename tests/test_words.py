@@ -5,7 +5,7 @@ from __future__ import annotations
 import duckdb
 import pytest
 import plain_python as B
-from conftest import one_col
+from _frames import one_col
 
 from fedipost.operators.spelling import osa_distance
 from fedipost.plans import spelling, words
