@@ -146,6 +146,7 @@ def pack_documents(docs: DataFrame, path: str | None = None, size: int = SEQUENC
                 ids = np.append(ids, np.uint32(END_ID))
                 if full := packer.add((doc, 0, ids, len(ids))):
                     yield full
+        encoder.memo = {}
         yield packer.pack()
         yield packer.open()
 

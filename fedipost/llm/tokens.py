@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fedipost.llm.common import documents, map_rows, text_of
 
 # Words a worker remembers; at about 200 bytes each.
-MEMO_WORDS = 1_200_000
+MEMO_WORDS = 600_000
 CHUNK_CHARS = 32_768
 OVERLAP_CHARS = 256
 LIMIT_TOKENS = 2048
@@ -115,7 +115,7 @@ class WordEncoder:
 
 @functools.lru_cache(maxsize=2)
 def word_encoder(path: str) -> WordEncoder:
-    """The worker's own encoder, kept from task to task."""
+    """The worker's own encoder, kept from task to task; each task forgets its words at its end."""
     return WordEncoder(path)
 
 
@@ -198,6 +198,8 @@ def count_tokens(docs: DataFrame, path: str | None = None, by_word: bool = True,
                 "n_bytes": [len(t.encode()) for t in b["text"]],
                 "n_tokens": [next(sizes) if n is None else n for n in counts],
             }
+        if by_word:
+            word_encoder(file).memo = {}
 
     return map_rows(docs.select("doc_id", text_of().alias("text")), rows, "doc_id long, n_bytes long, n_tokens long")
 
