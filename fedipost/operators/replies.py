@@ -87,13 +87,31 @@ def resolve_stance(replies: DataFrame) -> DataFrame:
     )
 
 
+def translations(replies: DataFrame) -> DataFrame:
+    """request_key and translated: the latest translation of each text; a reply without text is a failure."""
+    usable = replies.where(F.col("error").isNull() & F.col("translated").isNotNull())
+    return resolve_translations(usable).select("request_key", "translated")
+
+
+def join_by_request(rows: DataFrame, resolved: DataFrame, key_col: str) -> DataFrame:
+    """``rows`` with the other columns of ``resolved``, which has one row per request_key.
+
+    Rows without a key match nothing.  They get a filler from their own values to join on,
+    so they are spread over all tasks instead of meeting in one.
+    """
+    values = [c for c, kind in rows.dtypes if "map<" not in kind]
+    filler = F.concat(F.lit("no request "), F.xxhash64(*values).cast("string"))
+    side = resolved.withColumnRenamed("request_key", "_request")
+    return rows.join(side, F.coalesce(F.col(key_col), filler) == F.col("_request"), "left").drop("_request")
+
+
 def label_stance(posts: DataFrame, replies: DataFrame, model: str = L.DEFAULT_STANCE_MODEL) -> DataFrame:
     """Posts with request_key and stance_category; null category while no reply is stored."""
     resolved = resolve_stance(replies.where(F.col("model") == model)).select(
         "request_key", "stance_category"
     )
     keyed = posts.withColumn("request_key", L.stance_request_key("sentiment_text", model))
-    return keyed.join(resolved, "request_key", "left")
+    return join_by_request(keyed, resolved, "request_key")
 
 
 def pending_requests(

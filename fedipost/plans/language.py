@@ -98,19 +98,16 @@ def translated_posts(spark: SparkSession, base: str) -> DataFrame:
     """Posts with their label and, for non-English text, the stored translation."""
     posts = spread(table(spark, base, "post_exports"))
     labelled = G.with_language(posts, fitted_profiles(spark, base), POST_KEY, "sentiment_text", "lang")
-    cache = R.resolve_translations(table(spark, base, "translation_replies")).where("succeeded").select(
-        F.col("request_key").alias("_key"), F.col("translated").alias("_translation"), F.lit(True).alias("_hit")
-    )
+    cache = R.translations(table(spark, base, "translation_replies")).withColumnRenamed("translated", "_translation")
     wants = (F.col("lang") != "en") & F.col("sentiment_text").isNotNull()
     keyed = labelled.withColumn("_key", F.when(wants, L.text_key("sentiment_text")))
-    joined = keyed.join(cache, "_key", "left")
-    hit = F.coalesce(F.col("_hit"), F.lit(False))
+    joined = R.join_by_request(keyed, cache, "_key")
     return joined.select(
         *[c for c in POST_COLUMNS if c != "sentiment_text"],
         "lang",
         F.col("sentiment_text").alias("original_text"),
-        F.when(hit, F.col("_translation")).otherwise(F.col("sentiment_text")).alias("sentiment_text"),
-        hit.alias("translated"),
+        F.coalesce("_translation", "sentiment_text").alias("sentiment_text"),
+        F.col("_translation").isNotNull().alias("translated"),
     )
 
 
@@ -252,7 +249,8 @@ _TRANSLATED_SQL = (
 ok AS (SELECT request_key, translated FROM (
          SELECT *, row_number() OVER (PARTITION BY request_key
                                       ORDER BY replied_at DESC, translated NULLS FIRST, detected_source NULLS FIRST) rn
-         FROM (SELECT DISTINCT * FROM translation_replies) WHERE error IS NULL) WHERE rn = 1),
+         FROM (SELECT DISTINCT * FROM translation_replies)
+         WHERE error IS NULL AND translated IS NOT NULL) WHERE rn = 1),
 tp AS (SELECT lp.*, ok.translated AS tr,
               (ok.request_key IS NOT NULL) AS hit
        FROM lp LEFT JOIN ok ON ok.request_key =

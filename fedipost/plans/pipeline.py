@@ -131,15 +131,13 @@ def preprocess(
         if config.lang_mode == "drop":
             rows = rows.where(F.col("_lang") == "en")
         else:
-            cache = R.resolve_translations(translation_replies).where("succeeded").select(
-                F.col("request_key").alias("_key"), F.col("translated").alias("_tr"), F.lit(True).alias("_hit")
-            )
+            cache = R.translations(translation_replies).withColumnRenamed("translated", "_tr")
             wants = (F.col("_lang") != "en") & F.col("sentiment_text").isNotNull()
-            rows = rows.withColumn("_key", F.when(wants, L.text_key("sentiment_text"))).join(cache, "_key", "left")
+            rows = R.join_by_request(rows.withColumn("_key", F.when(wants, L.text_key("sentiment_text"))), cache, "_key")
             rows = rows.withColumn("original_text", F.col("sentiment_text")).withColumn(
-                "sentiment_text", F.when(F.col("_hit"), F.col("_tr")).otherwise(F.col("sentiment_text"))
+                "sentiment_text", F.coalesce("_tr", "sentiment_text")
             )
-        rows = rows.drop("_lang", "_key", "_tr", "_hit")
+        rows = rows.drop("_lang", "_key", "_tr")
     elif config.lang_mode != "keep":
         raise ValueError(f"unknown language mode {config.lang_mode!r}")
     if config.limit:

@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 import pandas as pd
+from pyspark.sql import functions as F
 
 from fedipost.functions import labels as L
 from fedipost.operators import replies as R
@@ -106,3 +107,28 @@ def test_translation_round_sends_each_text_once(spark, scratch):
     assert R.refresh_replies(requests, store, translate, "translation", 2) == 0
     cache = {r["request_key"]: r["translated"] for r in R.resolve_translations(spark.read.parquet(store)).collect()}
     assert sorted(cache.values()) == ["BONJOUR", "HOLA MUNDO"]
+
+
+def test_a_translation_without_text_is_a_failure(spark):
+    # Replies made up for the test.
+    rows = [("k1", "fr", "Hello", None, at(1)), ("k1", "fr", None, None, at(2)), ("k2", "fr", None, None, at(1)),
+            ("k3", "fr", "", None, at(1)), ("k4", None, None, "HTTP 429", at(1))]
+    got = R.translations(spark.createDataFrame(rows, R.TRANSLATION_REPLY_SCHEMA))
+    assert {tuple(r) for r in got.collect()} == {("k1", "Hello"), ("k3", "")}
+
+
+def test_rows_without_request_are_spread(spark):
+    rows = spark.range(4000).selectExpr("id", "if(id < 100, concat('k', id), null) AS k")
+    replies = spark.createDataFrame([("k1", "a"), ("k7", "b")], "request_key string, reply string")
+    kept = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    try:
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        joined = R.join_by_request(rows, replies, "k")
+        sizes = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+        found = {(r["id"], r["reply"]) for r in joined.where("reply IS NOT NULL").collect()}
+    finally:
+        for k, v in kept.items():
+            spark.conf.set(k, v)
+    assert found == {(1, "a"), (7, "b")} and sum(sizes) == 4000
+    assert max(sizes) < 2 * 4000 / len(sizes)
