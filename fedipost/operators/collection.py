@@ -153,10 +153,12 @@ def collect_timeline(
 ) -> DataFrame:
     """Posts of one timeline: stripped, short ones dropped, newest ``cap`` kept.
 
-    Nothing is deduplicated; repeated rows and ids each take a position.
+    Nothing is deduplicated; repeated rows and ids each take a position.  Every task keeps
+    its own newest ``cap`` rows, and only those are merged and numbered.
     """
-    kept = _post_columns(filter_min_length(select_timeline(statuses, instance, hashtag), threshold))
-    ranked = top_n_per_group(kept, [], timeline_order(), cap, "position")
+    kept = filter_min_length(select_timeline(statuses, instance, hashtag), threshold)
+    newest = _post_columns(kept.orderBy(*timeline_order()).limit(cap))
+    ranked = newest.withColumn("position", F.row_number().over(Window.orderBy(*timeline_order())).cast("int"))
     return ranked.select("position", "post_id", "created_at", "username", "sentiment_text", "url")
 
 
