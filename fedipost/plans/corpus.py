@@ -14,16 +14,17 @@ from pyspark.sql import functions as F
 from fedipost.functions import labels as L
 from fedipost.functions import text as T
 from fedipost.operators.collection import top_n_per_group
-from fedipost.plans.post_text import load_stop_words
+from fedipost.plans.post_text import drop_stop_words
 from fedipost.session import spread, table
 
 POST_KEY = ["export_file", "line_no"]
 POST_COLUMNS = ["export_file", "line_no", "created_at", "username", "sentiment_text", "url"]
 
 
-def _final_text(spark: SparkSession, base: str) -> Column:
-    words = load_stop_words(table(spark, base, "stop_words"))
-    return T.clean_patterns("sentiment_text", words)
+def _with_final_text(spark: SparkSession, base: str, posts: DataFrame, *columns: Column) -> DataFrame:
+    """``columns`` of the posts and their cleaned text as final_text."""
+    chain = posts.select(*columns, T.clean_patterns("sentiment_text").alias("final_text"))
+    return drop_stop_words(chain, "final_text", table(spark, base, "stop_words"))
 
 
 def _terms(final_text: Column) -> Column:
@@ -50,7 +51,7 @@ def count_values(rows: DataFrame, array_col: str, value_name: str, count_name: s
 def corpus_term_counts(spark: SparkSession, base: str) -> DataFrame:
     """Occurrences and posts of every term of the cleaned corpus."""
     posts = spread(table(spark, base, "post_exports"))
-    rows = posts.select(_terms(_final_text(spark, base)).alias("terms"))
+    rows = _with_final_text(spark, base, posts).select(_terms(F.col("final_text")).alias("terms"))
     return count_values(rows, "terms", "term", "occurrences")
 
 
@@ -59,9 +60,8 @@ def top_terms_by_topic(spark: SparkSession, base: str, k: int = 10) -> DataFrame
     posts = spread(table(spark, base, "post_exports")).where(F.col("sentiment_text").isNotNull())
     # Label and terms are computed once per post, before the explode, so the
     # exploded rows do not carry the post text.
-    labelled = posts.select(
-        L.subject_tag("sentiment_text").alias("subject_tag"), _terms(_final_text(spark, base)).alias("terms")
-    )
+    cleaned = _with_final_text(spark, base, posts, L.subject_tag("sentiment_text").alias("subject_tag"))
+    labelled = cleaned.select("subject_tag", _terms(F.col("final_text")).alias("terms"))
     rows = labelled.select("subject_tag", F.explode("terms").alias("term"))
     counts = rows.groupBy("subject_tag", "term").agg(F.count(F.lit(1)).alias("occurrences"))
     # A topic's vocabulary is ranked in hash buckets of terms first, so a large
@@ -74,10 +74,12 @@ def top_terms_by_topic(spark: SparkSession, base: str, k: int = 10) -> DataFrame
 def topic_summary(spark: SparkSession, base: str) -> DataFrame:
     """Posts, distinct texts and cleaned-text volume per topic."""
     posts = spread(table(spark, base, "post_exports")).where(F.col("sentiment_text").isNotNull())
-    rows = posts.select(
+    rows = _with_final_text(
+        spark,
+        base,
+        posts,
         L.subject_tag("sentiment_text").alias("subject_tag"),
         F.unhex(F.sha2("sentiment_text", 256)).alias("text_hash"),
-        _final_text(spark, base).alias("final_text"),
     )
     return rows.groupBy("subject_tag").agg(
         F.count(F.lit(1)).alias("posts"),

@@ -9,7 +9,7 @@ from fedipost.functions import labels as L
 from fedipost.functions import text as T
 from fedipost.operators import collection as C
 from fedipost.plans.language import preprocess_posts
-from fedipost.plans.post_text import load_stop_words
+from fedipost.plans.post_text import drop_stop_words
 from fedipost.session import fresh_dir, table
 from fedipost.sources.csv import (
     POST_CSV_COLUMNS,
@@ -67,7 +67,6 @@ def write_result_csv(spark: SparkSession, base: str) -> DataFrame:
 
 def collect_and_clean(spark: SparkSession, base: str, out_path: str | None = None) -> DataFrame:
     """Collect every timeline, clean and tag the posts, and write them by timeline."""
-    words = load_stop_words(table(spark, base, "stop_words"))
     posts = C.collect_all_timelines(table(spark, base, "statuses"))
     cleaned = posts.select(
         "instance",
@@ -77,8 +76,9 @@ def collect_and_clean(spark: SparkSession, base: str, out_path: str | None = Non
         "username",
         "sentiment_text",
         L.subject_tag("sentiment_text").alias("subject_tag"),
-        T.clean_patterns("sentiment_text", words).alias("final_text"),
+        T.clean_patterns("sentiment_text").alias("final_text"),
     )
+    cleaned = drop_stop_words(cleaned, "final_text", table(spark, base, "stop_words"))
     out_path = out_path or fresh_dir(spark, "collected-posts")
     cleaned.write.mode("errorifexists").partitionBy("instance", "hashtag").parquet(out_path)
     back = spark.read.parquet(out_path)

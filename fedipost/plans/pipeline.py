@@ -19,7 +19,7 @@ from fedipost.functions import text as T
 from fedipost.operators import language as G
 from fedipost.operators import replies as R
 from fedipost.operators.emojis import EmojiTable, convert_by_join
-from fedipost.plans.post_text import load_stop_words
+from fedipost.plans.post_text import drop_stop_words
 from fedipost.plans.spelling import repair_and_correct
 from fedipost.plans.words import lemmatize
 from fedipost.session import spread, table
@@ -86,8 +86,7 @@ def clean_text(
         out = repair_and_correct(out, key_cols, "final_text", resources.term_frequencies)
         out = out.withColumnRenamed("result", "final_text")
     if options.remove_stopwords:
-        words = load_stop_words(resources.stop_words)
-        out = out.withColumn("final_text", T.remove_stopwords("final_text", words))
+        out = drop_stop_words(out, "final_text", resources.stop_words)
     if options.lemmatize:
         out = lemmatize(
             out, key_cols, "final_text", resources.tag_lexicon, resources.lemma_exceptions, resources.lemmas

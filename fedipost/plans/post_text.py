@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fedipost.functions import labels as L
 from fedipost.functions import text as T
-from fedipost.session import bounded_rows, spread, table
+from fedipost.session import bounded_rows, fresh_dir, spread, table
 
 POST_KEY = ["export_file", "line_no"]
 STATUS_KEY = ["id", "hashtag", "fetched_at"]
@@ -39,6 +39,22 @@ def remove_stopwords_by_join(rows: DataFrame, key_cols: list[str], text_col: str
     return reassemble(kept, key_cols, "token", "_null")
 
 
+def drop_stop_words(rows: DataFrame, text_col: str, stop_words: DataFrame) -> DataFrame:
+    """``rows`` with the stop words dropped from ``text_col``, for a list of any size.
+
+    A list too large to inline is joined to the tokens.  The rows are then written with a
+    number each, so that repeated rows stay apart.
+    """
+    try:
+        return rows.withColumn(text_col, T.remove_stopwords(text_col, load_stop_words(stop_words)))
+    except ValueError:
+        path = fresh_dir(rows.sparkSession, "numbered-rows")
+    rows.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    numbered = rows.sparkSession.read.parquet(path)
+    cleaned = remove_stopwords_by_join(numbered, ["_row"], text_col, stop_words)
+    return numbered.drop(text_col).join(cleaned.withColumnRenamed("result", text_col), "_row").select(rows.columns)
+
+
 def _posts(spark: SparkSession, base: str) -> DataFrame:
     return spread(table(spark, base, "post_exports"))
 
@@ -93,31 +109,16 @@ def lowercase_text(spark: SparkSession, base: str) -> DataFrame:
 
 def remove_stopwords(spark: SparkSession, base: str, words: list[str] | None = None) -> DataFrame:
     """Stop words dropped from the uncleaned text; default list: the stop_words table."""
-    if words is None:
-        stop_words = table(spark, base, "stop_words")
-        try:
-            words = load_stop_words(stop_words)
-        except ValueError:
-            return remove_stopwords_by_join(_posts(spark, base), POST_KEY, "sentiment_text", stop_words)
-    return _post_step(spark, base, lambda c: T.remove_stopwords(c, words))
+    if words is not None:
+        return _post_step(spark, base, lambda c: T.remove_stopwords(c, words))
+    posts = _posts(spark, base).select(*POST_KEY, F.col("sentiment_text").alias("result"))
+    return drop_stop_words(posts, "result", table(spark, base, "stop_words"))
 
 
 def clean_text_patterns(spark: SparkSession, base: str, skip: tuple[str, ...] = ()) -> DataFrame:
-    """The pattern chain, lower-casing and stop-word removal as final_text.
-
-    Stop-word lists too large to inline are removed with the join path.
-    """
-    stop_words = table(spark, base, "stop_words")
-    try:
-        words = load_stop_words(stop_words)
-    except ValueError:
-        chain = _posts(spark, base).select(*POST_KEY, T.clean_patterns("sentiment_text", None, skip).alias("t"))
-        if "remove_stopwords" in skip:
-            return chain.withColumnRenamed("t", "final_text")
-        return remove_stopwords_by_join(chain, POST_KEY, "t", stop_words).withColumnRenamed("result", "final_text")
-    return _posts(spark, base).select(
-        *POST_KEY, T.clean_patterns("sentiment_text", words, skip).alias("final_text")
-    )
+    """The pattern chain, lower-casing and stop-word removal as final_text."""
+    chain = _posts(spark, base).select(*POST_KEY, T.clean_patterns("sentiment_text", None, skip).alias("final_text"))
+    return chain if "remove_stopwords" in skip else drop_stop_words(chain, "final_text", table(spark, base, "stop_words"))
 
 
 def subject_tags(spark: SparkSession, base: str) -> DataFrame:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 
-from fedipost.plans import corpus, language, post_text, replies, spelling, timelines, words
+from fedipost.plans import corpus, io, language, post_text, replies, spelling, timelines, words
 
 
 def plan(df) -> str:
@@ -73,12 +75,25 @@ def test_status_upsert_is_idempotent(spark, small, scratch):
     assert got == want
 
 
-def test_large_stop_word_lists_take_the_join_path(spark, small, monkeypatch):
+STOP_WORD_JOBS = [
+    post_text.remove_stopwords,
+    post_text.clean_text_patterns,
+    corpus.corpus_term_counts,
+    corpus.top_terms_by_topic,
+    corpus.topic_summary,
+    io.collect_and_clean,
+]
+
+
+@pytest.mark.parametrize("job", STOP_WORD_JOBS, ids=[j.__name__ for j in STOP_WORD_JOBS])
+def test_stop_word_lists_of_any_size_give_the_same_rows(spark, odd, monkeypatch, job):
     from fedipost import session
 
-    inline = {(r[0], r[1]): r[2] for r in post_text.clean_text_patterns(spark, small).collect()}
-    plain = {(r[0], r[1]): r[2] for r in post_text.remove_stopwords(spark, small).collect()}
+    inline = Counter(map(tuple, job(spark, odd).collect()))
     monkeypatch.setattr(session, "MAX_LITERAL_ROWS", 10)
-    joined = {(r[0], r[1]): r[2] for r in post_text.clean_text_patterns(spark, small).collect()}
-    assert joined == inline
-    assert {(r[0], r[1]): r[2] for r in post_text.remove_stopwords(spark, small).collect()} == plain
+    assert inline and Counter(map(tuple, job(spark, odd).collect())) == inline
+
+
+def test_one_timeline_is_cut_before_it_is_merged(spark, small):
+    text = plan(timelines.collect_timeline(spark, small))
+    assert "TakeOrderedAndProject" in text and "hashpartitioning" not in text
