@@ -82,11 +82,8 @@ def emoji_spans(rows: DataFrame, key_cols: list[str], text_col: str, emoji_names
     longest entry at each position and skipping what it covers.  Spans hold
     the start, length, entry and name, in text order.
     """
-    from fedipost.session import fits_broadcast
-
     table = emoji_names.select(F.col("emoji").alias("piece"), "name").where("piece IS NOT NULL AND piece <> ''")
     lengths = [r[0] for r in bounded_rows(table.select(F.char_length("piece")).distinct(), 1000)]
-    side = F.broadcast(table) if fits_broadcast(table) else table
     text = F.col(text_col)
     # Candidate pieces are built as one small array per text, so the exploded
     # rows carry only the pieces, never the whole text.
@@ -102,7 +99,7 @@ def emoji_spans(rows: DataFrame, key_cols: list[str], text_col: str, emoji_names
     cands = rows.where(text.isNotNull() & (text != "")).select(*key_cols, F.explode(pieces).alias("c")).select(
         *key_cols, "c.i", "c.len", "c.piece"
     ).where(F.char_length("piece") == F.col("len"))
-    hits = cands.join(side, "piece").groupBy(*key_cols).agg(
+    hits = cands.join(table, "piece").groupBy(*key_cols).agg(
         F.array_sort(F.collect_list(F.struct("i", (-F.col("len")).alias("neg_len"), "name", "piece"))).alias("m")
     )
     chosen = hits.select(

@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from fedipost.session import ensure_checkpoint_dir
 
+# An ordered limit keeps room for all its rows in every task; larger ones number the rows instead.
+MAX_ORDERED_LIMIT = 100_000
+
 
 def with_global_position(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
     """``df`` plus a 1-based position column following ``order`` over all rows.
@@ -34,3 +37,14 @@ def with_global_position(df: DataFrame, order: Sequence[Column], name: str = "po
     return out.select(
         *df.columns, (F.col("_offset") + F.col("_mono") - F.col("_first") + 1).alias(name)
     )
+
+
+def first_rows(df: DataFrame, order: Sequence[str], n: int | None) -> DataFrame:
+    """The first ``n`` rows by the columns ``order``; all when ``n`` is absent or 0."""
+    if n is not None and n < 0:
+        raise ValueError("limit must not be negative")
+    if not n:
+        return df
+    if n <= MAX_ORDERED_LIMIT:
+        return df.orderBy(*order).limit(n)
+    return with_global_position(df, [F.col(c) for c in order], "_place").where(F.col("_place") <= n).drop("_place")

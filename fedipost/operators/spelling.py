@@ -16,7 +16,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fedipost.session import fits_broadcast
 
 # Words: runs of letters and numbers, optionally joined by inner apostrophes.
 WORD = r"[\p{L}\p{N}]+(?:['’][\p{L}\p{N}]+)*"
@@ -30,10 +29,6 @@ def word_array(c: Column | str) -> Column:
     return F.regexp_extract_all(c, F.lit(WORD), 0)
 
 
-def _maybe_broadcast(df: DataFrame) -> DataFrame:
-    return F.broadcast(df) if fits_broadcast(df) else df
-
-
 def deletion_keys(c: Column | str, prefix: int = PREFIX_LENGTH, max_distance: int = MAX_DISTANCE) -> Column:
     """The prefix of a word and every string made by deleting up to ``max_distance`` (1 or 2) of its characters."""
     c = F.col(c) if isinstance(c, str) else c
@@ -94,7 +89,7 @@ def best_corrections(words: DataFrame, terms: DataFrame, max_distance: int = MAX
     t = terms.select("term", "frequency").select(
         "term", "frequency", F.explode(deletion_keys("term", PREFIX_LENGTH, max_distance)).alias("key")
     )
-    pairs = w.join(_maybe_broadcast(t), "key").select("word", "term", "frequency").distinct()
+    pairs = w.join(t, "key").select("word", "term", "frequency").distinct()
     # Cheap bounds first: an edit changes the length by at most one, and the
     # plain edit distance is at most twice the swap-aware one.
     near = pairs.where(
@@ -119,14 +114,14 @@ def word_tokens(rows: DataFrame, key_cols: Sequence[str], text_col: str) -> Data
 def spelling_map(tokens: DataFrame, terms: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """Correction of every distinct word that is not a term and holds no digit."""
     vocab = tokens.where(F.col("word").isNotNull() & ~F.col("word").rlike(r"\p{N}")).select("word").distinct()
-    unknown = vocab.join(_maybe_broadcast(terms.select(F.col("term").alias("word"))), "word", "left_anti")
+    unknown = vocab.join(terms.select(F.col("term").alias("word")), "word", "left_anti")
     return best_corrections(unknown, terms, max_distance)
 
 
 def apply_spelling(tokens: DataFrame, terms: DataFrame) -> DataFrame:
     """Tokens with ``word`` replaced by its correction when it has one."""
     fixes = spelling_map(tokens, terms)
-    joined = tokens.join(_maybe_broadcast(fixes), "word", "left")
+    joined = tokens.join(fixes, "word", "left")
     return joined.withColumn("word", F.coalesce(F.col("correction"), F.col("word"))).drop("correction", "distance")
 
 
@@ -138,7 +133,7 @@ def merge_split_words(tokens: DataFrame, key_cols: Sequence[str], terms: DataFra
     Then each unknown word with no term within distance 1 is cut into the two
     terms with the largest frequency product (ties: shorter first part).
     """
-    term_set = _maybe_broadcast(terms.select(F.col("term").alias("_t"), F.lit(True).alias("_is")))
+    term_set = terms.select(F.col("term").alias("_t"), F.lit(True).alias("_is"))
     by_post = Window.partitionBy(*key_cols).orderBy("pos")
     known = tokens.join(term_set, tokens["word"] == term_set["_t"], "left").select(
         *tokens.columns, F.coalesce(F.col("_is"), F.lit(False)).alias("known")
@@ -148,7 +143,7 @@ def merge_split_words(tokens: DataFrame, key_cols: Sequence[str], terms: DataFra
         F.lead("word").over(by_post).alias("next_word"),
         F.lead("known").over(by_post).alias("next_known"),
     ).withColumn("pair", F.concat("word", "next_word"))
-    pair_terms = _maybe_broadcast(terms.select(F.col("term").alias("pair"), F.lit(True).alias("pair_is_term")))
+    pair_terms = terms.select(F.col("term").alias("pair"), F.lit(True).alias("pair_is_term"))
     cand = step.join(pair_terms, "pair", "left").withColumn(
         "c",
         F.coalesce(F.col("pair_is_term"), F.lit(False))
@@ -180,11 +175,11 @@ def merge_split_words(tokens: DataFrame, key_cols: Sequence[str], terms: DataFra
         F.expr("substring(word, k + 1)").alias("right"),
     )
     freq = terms.select("term", "frequency")
-    lf = _maybe_broadcast(freq.select(F.col("term").alias("left"), F.col("frequency").alias("lf")))
-    rf = _maybe_broadcast(freq.select(F.col("term").alias("right"), F.col("frequency").alias("rf")))
+    lf = freq.select(F.col("term").alias("left"), F.col("frequency").alias("lf"))
+    rf = freq.select(F.col("term").alias("right"), F.col("frequency").alias("rf"))
     scored = cuts.join(lf, "left").join(rf, "right")
     best = scored.groupBy("word").agg(
         F.min(F.struct((-(F.col("lf").cast("double") * F.col("rf"))).alias("p"), "k", "left", "right")).alias("b")
     ).select("word", F.concat_ws(" ", "b.left", "b.right").alias("split"))
-    out = merged.join(_maybe_broadcast(best), "word", "left")
+    out = merged.join(best, "word", "left")
     return out.select(*key_cols, "_null", "pos", F.coalesce(F.col("split"), F.col("word")).alias("word"))

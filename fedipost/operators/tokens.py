@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fedipost.functions.text import WD, WS
-from fedipost.session import fits_broadcast
 
 # Tokens, tried in this order at each position: the word part before a
 # clitic n't; the clitic n't; a clitic 's 're 've 'll 'd 'm after a word
@@ -94,14 +93,10 @@ def fallback_tag(token: Column | str) -> Column:
     )
 
 
-def _maybe_broadcast(df: DataFrame) -> DataFrame:
-    return F.broadcast(df) if fits_broadcast(df) else df
-
-
 def tag_vocabulary(tokens: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Distinct tokens with their tag and word class."""
     vocab = tokens.where(F.col("token").isNotNull()).select("token").distinct()
-    tagged = vocab.join(_maybe_broadcast(best_tags(lexicon)), F.lower(vocab["token"]) == F.col("word"), "left")
+    tagged = vocab.join(best_tags(lexicon), F.lower(vocab["token"]) == F.col("word"), "left")
     tag = F.coalesce(F.col("lexicon_tag"), fallback_tag("token"))
     return tagged.select("token", tag.alias("tag")).withColumn("word_class", word_class("tag"))
 
@@ -138,7 +133,7 @@ def lemma_vocabulary(vocab: DataFrame, exceptions: DataFrame, lemmas: DataFrame)
             lambda x: x.isNotNull(),
         )).alias("c"),
     ).select("token", "word_class", "tag", "c.cand", "c.rewritten")
-    matched = candidates.join(_maybe_broadcast(known), ["cand", "word_class"]).select(
+    matched = candidates.join(known, ["cand", "word_class"]).select(
         "token", "word_class", "tag",
         F.when(~F.col("rewritten") & (F.col("src") == "exception"), F.lit(0))
         .when(~F.col("rewritten") & (F.col("src") == "lemma"), F.lit(1))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fedipost.functions import labels as L
 from fedipost.functions import text as T
 from fedipost.operators.collection import top_n_per_group
+from fedipost.operators.ordering import first_rows
 from fedipost.plans.post_text import drop_stop_words
 from fedipost.session import spread, table
 
@@ -127,12 +128,7 @@ def dedupe_exported_posts(spark: SparkSession, base: str) -> DataFrame:
 
 def limit_rows(spark: SparkSession, base: str, n: int | None = None) -> DataFrame:
     """The first ``n`` posts in file order; all when ``n`` is absent or 0."""
-    if n is not None and n < 0:
-        raise ValueError("limit must not be negative")
-    posts = table(spark, base, "post_exports")
-    if not n:
-        return posts
-    return posts.orderBy("export_file", "line_no").limit(n)
+    return first_rows(table(spark, base, "post_exports"), POST_KEY, n)
 
 
 # ---------------------------------------------------------------------------

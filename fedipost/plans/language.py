@@ -14,6 +14,7 @@ from fedipost.functions import text as T
 from fedipost.operators import language as G
 from fedipost.operators import replies as R
 from fedipost.operators import statuses as S
+from fedipost.operators.ordering import first_rows
 from fedipost.session import spread, table
 
 POST_KEY = ["export_file", "line_no"]
@@ -69,22 +70,15 @@ def filter_language(spark: SparkSession, base: str) -> DataFrame:
     return _english(spark, base).select(*POST_COLUMNS)
 
 
-def limit_in_file_order(df: DataFrame, n: int | None) -> DataFrame:
-    """The first ``n`` rows by (export_file, line_no); all when ``n`` is absent or 0."""
-    if n is not None and n < 0:
-        raise ValueError("limit must not be negative")
-    return df if not n else df.orderBy(*POST_KEY).limit(n)
-
-
 def preprocess_posts(spark: SparkSession, base: str, n: int | None = None) -> DataFrame:
     """Default cleaning run: English rows only, optional limit, lower-cased final_text."""
-    kept = limit_in_file_order(_english(spark, base), n)
+    kept = first_rows(_english(spark, base), POST_KEY, n)
     return kept.select(*POST_COLUMNS, T.lowercase("sentiment_text").alias("final_text"))
 
 
 def preprocess_posts_labelled(spark: SparkSession, base: str, n: int | None = None) -> DataFrame:
     """Cleaning run with topic tags and stance labels switched on."""
-    kept = limit_in_file_order(_english(spark, base), n)
+    kept = first_rows(_english(spark, base), POST_KEY, n)
     labelled = R.label_stance(kept, table(spark, base, "stance_replies"))
     return labelled.select(
         *POST_COLUMNS,
@@ -119,7 +113,7 @@ def translate_posts(spark: SparkSession, base: str) -> DataFrame:
 
 def preprocess_posts_translate(spark: SparkSession, base: str, n: int | None = None) -> DataFrame:
     """Cleaning run in translate mode: nothing dropped, final_text from the translated text."""
-    t = limit_in_file_order(translated_posts(spark, base), n)
+    t = first_rows(translated_posts(spark, base), POST_KEY, n)
     return t.select(*POST_COLUMNS, "original_text", T.lowercase("sentiment_text").alias("final_text"))
 
 

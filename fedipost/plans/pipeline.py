@@ -19,6 +19,7 @@ from fedipost.functions import text as T
 from fedipost.operators import language as G
 from fedipost.operators import replies as R
 from fedipost.operators.emojis import EmojiTable, convert_by_join
+from fedipost.operators.ordering import first_rows
 from fedipost.plans.post_text import drop_stop_words
 from fedipost.plans.spelling import repair_and_correct
 from fedipost.plans.words import lemmatize
@@ -119,8 +120,6 @@ def preprocess(
     Output: the input columns unchanged, then subject_tag and stance_category
     when switched on, then final_text.  Rows left with empty text are kept.
     """
-    if config.limit is not None and config.limit < 0:
-        raise ValueError("limit must not be negative")
     columns = posts.columns
     rows = posts
     if config.lang_mode in ("drop", "translate"):
@@ -139,8 +138,7 @@ def preprocess(
         rows = rows.drop("_lang", "_key", "_tr")
     elif config.lang_mode != "keep":
         raise ValueError(f"unknown language mode {config.lang_mode!r}")
-    if config.limit:
-        rows = rows.orderBy(*POST_KEY).limit(config.limit)
+    rows = first_rows(rows, POST_KEY, config.limit)
     out_cols = list(columns) + (["original_text"] if config.keep_original and config.lang_mode == "translate" else [])
     if config.extract_tags:
         rows = rows.withColumn("subject_tag", L.subject_tag("sentiment_text"))

@@ -9,7 +9,7 @@ from fedipost.functions import text as T
 from fedipost.operators import tokens as K
 from fedipost.operators.emojis import EmojiTable, convert_by_join, emoji_spans
 from fedipost.plans.corpus import count_values
-from fedipost.session import fits_broadcast, spread, table
+from fedipost.session import spread, table
 
 POST_KEY = ["export_file", "line_no"]
 
@@ -19,8 +19,7 @@ def _posts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _join_vocab(tokens: DataFrame, vocab: DataFrame) -> DataFrame:
-    side = F.broadcast(vocab) if fits_broadcast(vocab) else vocab
-    return tokens.join(side, "token", "left")
+    return tokens.join(vocab, "token", "left")
 
 
 def tokenize_posts(spark: SparkSession, base: str) -> DataFrame:
@@ -79,7 +78,7 @@ def emoji_usage(spark: SparkSession, base: str) -> DataFrame:
         spans = emoji_spans(posts, POST_KEY, "sentiment_text", names)
         rows = spans.select(F.transform("spans", lambda sp: sp["emoji"]).alias("found"))
     counts = count_values(rows, "found", "emoji", "occurrences")
-    return counts.join(F.broadcast(names.select("emoji", "name")), "emoji").select(
+    return counts.join(names.select("emoji", "name"), "emoji").select(
         "emoji", "name", "occurrences", "posts"
     )
 
@@ -153,7 +152,7 @@ def emoji_usage_by_topic(spark: SparkSession, base: str) -> DataFrame:
     counts = rows.groupBy("subject_tag", F.col("e.v").alias("emoji")).agg(
         F.sum("e.occ").cast("bigint").alias("occurrences"), F.sum("e.row").cast("bigint").alias("posts")
     )
-    return counts.join(F.broadcast(names.select("emoji", "name")), "emoji").select(
+    return counts.join(names.select("emoji", "name"), "emoji").select(
         "subject_tag", "emoji", "name", "occurrences", "posts"
     )
 
