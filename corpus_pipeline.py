@@ -13,16 +13,15 @@ from fedipost.llm.common import documents, stored, without
 from fedipost.llm.decontamination import contaminated
 from fedipost.llm.exact_dedup import exact_duplicates
 from fedipost.llm.packing import pack_documents
-from fedipost.llm.quality import judge, train, trusted_documents
+from fedipost.llm.quality import classify
 from fedipost.llm.simhash import near_duplicates
 from fedipost.session import table
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Drop documents that the character model of trusted text finds malformed."""
-    model = train(docs, trusted_documents(table(spark, base, "labels")))
-    whole = docs.select("lang", "text", F.struct(*docs.columns).alias("document"))
-    return judge(whole, model).where("kept").select("document.*")
+    whole = docs.select("doc_id", "lang", "text", F.struct(*docs.columns).alias("document"))
+    return classify(whole, table(spark, base, "labels")).where("kept").select("document.*")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
