@@ -72,18 +72,34 @@ def _items(benchmark: DataFrame, size: int) -> DataFrame:
     return own.select("item_id", F.size("words").alias("length"), shingles(F.col("words"), size).alias("grams"))
 
 
-def _windows(docs: DataFrame, items: DataFrame, size: int) -> DataFrame:
+def _starts(hits: Column, size: Column, least: Column, last: Column) -> Column:
+    """Starts, up to ``last``, of all windows of ``size`` places that hold at least ``least`` of the sorted ``hits``."""
+
+    def first_at(i: Column) -> Column:
+        """Starts of the windows whose first hit is number ``i``."""
+        after = F.when(i > 0, F.get(hits, i - 1) + 1).otherwise(F.lit(0))
+        low = F.greatest(after, F.get(hits, i + least - 1) - size + 1)
+        high = F.least(F.get(hits, i), last)
+        return F.when(low <= high, F.sequence(low, high)).otherwise(F.array().cast("array<int>"))
+
+    return F.flatten(F.transform(F.sequence(F.lit(0), F.size(hits) - least), first_at))
+
+
+def _windows(docs: DataFrame, items: DataFrame, size: int, similarity: float) -> DataFrame:
     """Item-sized windows of the documents: doc_id, start, length, grams.
 
-    A window similar enough to an item holds most of its shingles, so only places where a
-    shingle of an item occurs are looked at, with the window laid as the item lies there.
+    A window can only be similar enough to an item if it holds most of its shingles, in
+    any order.  So all windows are taken that hold as many shingles of items of their length.
     """
-    anchors = items.select("length", F.posexplode("grams").alias("own", "gram")).groupBy("length", "gram").agg(F.min("own").alias("own"))
-    anchors = stored(anchors, "anchors")
+    anchors = stored(items.select("length", F.explode("grams").alias("gram")).distinct(), "anchors")
     whole = docs.select("doc_id", words_of(text_of()).alias("words")).where(F.size("words") >= size)
     found = whole.select("doc_id", F.size("words").alias("n"), F.posexplode(shingles(F.col("words"), size)).alias("at", "gram"))
-    start = F.greatest(F.lit(0), F.least(F.col("at") - F.col("own"), F.col("n") - F.col("length")))
-    places = found.join(anchors, "gram").select("doc_id", start.alias("start"), "length").distinct()
+    hits = found.join(anchors, "gram").groupBy("doc_id", "n", "length").agg(F.array_sort(F.collect_set("at")).alias("hits"))
+    own = F.least("n", "length") - (size - 1)
+    least = F.ceil((own + F.col("length") - (size - 1)) * (similarity / (1 + similarity)) - 1e-6).cast("int")
+    hits = hits.withColumns({"own": own, "least": F.greatest(least, F.lit(1))}).where(F.size("hits") >= F.col("least"))
+    starts = _starts(F.col("hits"), F.col("own"), F.col("least"), F.col("n") - (size - 1) - F.col("own"))
+    places = hits.select("doc_id", "length", F.explode(starts).alias("start")).distinct()
     places = stored(places.groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("places")), "places")
     held = whole.join(places, "doc_id").select("doc_id", "places", shingles(F.col("words"), size).alias("all"))
     cut = F.transform(
@@ -110,7 +126,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMI
     parts = []
     for size in sizes or [SHINGLE_WORDS]:
         items = stored(_items(benchmark, size).withColumn("item", F.monotonically_increasing_id()), "items")
-        windows = stored(_windows(docs, items, size).withColumn("window", F.monotonically_increasing_id()), "windows")
+        windows = stored(_windows(docs, items, size, similarity).withColumn("window", F.monotonically_increasing_id()), "windows")
         parts.append(_matches(windows, items, similarity, bits))
     best = reduce(DataFrame.unionByName, parts).groupBy("doc_id", "item_id").agg(
         F.max(F.struct("similarity", (-F.col("start")).alias("back"), "length")).alias("m")
