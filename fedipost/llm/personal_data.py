@@ -51,7 +51,7 @@ _DOT = re.compile(_DOT_WORD, re.IGNORECASE)
 _AT = re.compile(
     rf"\s*[\[({{<]\s*(?:at|@)\s*[\])}}>]\s*|\s+@\s+|\s+at\s+(?=[a-z0-9-]+(?:{_DOT_WORD})[a-z0-9-])", re.IGNORECASE
 )
-# Last parts of a disguised address; country codes that are common words are left out.
+# Last parts of an address disguised by bare words only; country codes that are common words are left out.
 _ENDING = re.compile(
     r"\.(com|org|net|edu|gov|mil|info|biz|name|app|dev|io|co|ai|eu|uk|us|ca|au|nz|ie|de|fr|es|ch|nl|pt|pl|se|dk|jp|cn|br|mx|ru"
     r"|example|test|invalid|localhost)$",
@@ -59,6 +59,9 @@ _ENDING = re.compile(
 )
 _BRACKETED = re.compile(r"[\[({<]\s*(?:at|dot|[.@])\s*[\])}>]|\s@\s")
 _ODD = re.compile("[" + "".join(map(re.escape, _HOMOGLYPHS)) + "]")
+# What nobody writes between ordinary words: brackets around at or dot, a real @, look-alike characters.
+_PLAIN_DISGUISE = re.compile(rf"{_BRACKETED.pattern}|@|(?!\s){_ODD.pattern}", re.IGNORECASE)
+_ANY_ENDING = re.compile(r"[A-Za-z0-9]\.(?:[A-Za-z]{2,}|xn--[A-Za-z0-9-]+)$")
 
 
 def luhn(digits: str) -> bool:
@@ -156,9 +159,12 @@ def disguised_spans(text: str) -> list[tuple[str, int, int]]:
     for kind, a, b in spans:
         if not any(t.changed[a:b]):
             continue
-        if kind == "email" and not _ENDING.search(t.text[a:b]):
-            continue
-        found.append((kind, t.starts[a], t.ends[b - 1]))
+        start, end = t.starts[a], t.ends[b - 1]
+        if kind == "email":
+            ending = _ANY_ENDING if _PLAIN_DISGUISE.search(text, start, end) else _ENDING
+            if not ending.search(t.text[a:b]):
+                continue
+        found.append((kind, start, end))
     return found
 
 
