@@ -44,9 +44,18 @@ _DIGIT_WORDS = {
 }
 _WORD = "|".join(sorted(_DIGIT_WORDS, key=len, reverse=True))
 _DIGIT_RUN = re.compile(rf"\b(?:(?:plus|\+)[\s-]*)?(?:{_WORD})(?:[\s,-]+(?:{_WORD}))+\b", re.IGNORECASE)
-_SPELLED = re.compile(rf"(?:{_WORD})[\s,-]+(?:{_WORD})")
+_SPELLED = re.compile(rf"(?:{_WORD}|[0-9])[\s,.-]+(?:{_WORD})\b|\b(?:{_WORD})[\s,.-]+[0-9]")
+# A lone digit word between digits, or beside a single one; after a longer number it is an ordinary word.
+_LONE_DIGIT = re.compile(
+    rf"(?<=[0-9][\x20-])(?:{_WORD})(?=[\x20-][0-9])|(?<=[^0-9][0-9][\x20-])(?:{_WORD})\b|\b(?:{_WORD})(?=[\x20-][0-9](?![0-9]))",
+    re.IGNORECASE,
+)
 _DOT_WORD = r"\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*|\s+dot\s+"
 _DOT = re.compile(_DOT_WORD, re.IGNORECASE)
+# Four numbers, some of them spelled; elsewhere a digit word beside a dot may be part of a name.
+_IP_PART = rf"(?:[0-9]+|{_WORD})"
+_SPELLED_IP = re.compile(rf"\b{_IP_PART}(?:(?:{_DOT_WORD}|\.){_IP_PART}){{3}}\b", re.IGNORECASE)
+_IP_WORD = re.compile(rf"[0-9]+|{_WORD}", re.IGNORECASE)
 # A bare ' at ' joins ordinary words too, so it only counts before a domain with a disguised dot.
 _AT = re.compile(
     rf"\s*[\[({{<]\s*(?:at|@)\s*[\])}}>]\s*|\s+@\s+|\s+at\s+(?=[a-z0-9-]+(?:{_DOT_WORD})[a-z0-9-])", re.IGNORECASE
@@ -134,6 +143,10 @@ def _digits(m: re.Match) -> str:
     return plus + "".join(_DIGIT_WORDS.get(w, "") for w in words)
 
 
+def _address(m: re.Match) -> str:
+    return ".".join(_DIGIT_WORDS.get(p.lower(), p) for p in _IP_WORD.findall(m[0]))
+
+
 def disguised_spans(text: str) -> list[tuple[str, int, int]]:
     """Personal data that only shows once homoglyphs, spelled digits and at/dot words are undone."""
     low = text.lower()
@@ -147,6 +160,9 @@ def disguised_spans(text: str) -> list[tuple[str, int, int]]:
         t.rewrite(_ODD, lambda m: _HOMOGLYPHS[m[0]])
     if spelled or odd:
         t.rewrite(_DIGIT_RUN, _digits)
+        t.rewrite(_LONE_DIGIT, _digits)
+    if joined or spelled or odd:
+        t.rewrite(_SPELLED_IP, _address)
     if joined or odd:
         t.rewrite(_AT, lambda m: "@")
         t.rewrite(_DOT, lambda m: ".")
