@@ -20,28 +20,30 @@ _ASSIGN_WORDS = ("password", "passwd", "secret", "token", "api_key", "apikey")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 # A run of 16 or more is the whole maximal run: shorter ones can't match at any start.
 _HEX = re.compile(r"[0-9a-f]{16,}")
-_DIGIT = re.compile(r"[0-9]")
-_RUN = re.compile(r"[A-Za-z0-9+/_=-]*")
-_RUN_CHARS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-")
-
+# Letters in the usual case of words: lower, upper, capitalized or camel case.
+_SHORT = "As|At|Be|By|Do|Id|If|In|Is|My|No|Of|On|Or|To|Up"
+_WORDS = rf"[A-Z]*+[a-z]*+(?:[A-Z]++[a-z]{{2,}}+|(?:{_SHORT})(?![a-z]))*+[A-Z]*+"
 # Strings that look random but are no credentials: UUIDs, numbers with separators,
-# published example keys, alphabet and digit sequences, and words joined by separators.
+# published example keys, alphabet and digit sequences, and words, also joined by separators.
 ALLOWED = (
     r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",
     r"[0-9+/_=-]+",
     r".*EXAMPLE.*",
     r".*(abcdefghij|ABCDEFGHIJ|0123456789).*",
-    r"([A-Za-z]+|[0-9]+)([-_/=+]+([A-Za-z]+|[0-9]+))*",
+    rf"(?:[0-9]++|{_WORDS})(?:[-_/=+]++(?:[0-9]++|{_WORDS}))*+",
 )
 WINDOW = 20
+_RUN = re.compile(rf"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{{{WINDOW},}}+")
 # Bits per character a window must reach, by the smallest class holding all its characters.
-THRESHOLDS = {"hex": 3.0, "alphanumeric": 3.6, "base64": 3.6}
+THRESHOLDS = {"hex": 3.0, "letters": 3.6, "alphanumeric": 3.6, "base64": 3.6}
 
 
 def char_class(text: str) -> str:
     """The smallest character class that holds every character of ``text``."""
     if re.fullmatch(r"[0-9a-f]*|[0-9A-F]*", text):
         return "hex"
+    if text.isalpha():
+        return "letters"
     return "alphanumeric" if text.isalnum() else "base64"
 
 
@@ -78,16 +80,9 @@ def random_part(text: str, window: int = WINDOW) -> tuple[int, int] | None:
     return (high[0], high[-1] + min(window, len(text))) if high else None
 
 
-def candidates(text: str, least: int = WINDOW) -> Iterator[tuple[int, int]]:
-    """Maximal runs of credential characters, at least ``least`` long, that hold a digit."""
-    at = 0
-    while m := _DIGIT.search(text, at):
-        start = m.start()
-        while start > at and text[start - 1] in _RUN_CHARS:
-            start -= 1
-        end = at = _RUN.match(text, m.end()).end()
-        if end - start >= least:
-            yield start, end
+def candidates(text: str) -> Iterator[tuple[int, int]]:
+    """Maximal runs of credential characters, at least ``WINDOW`` long."""
+    return (m.span() for m in _RUN.finditer(text))
 
 
 def secret_spans(text: str, allowed: re.Pattern) -> list[tuple[str, int, int, bool]]:
