@@ -53,9 +53,10 @@ def read_statuses(
 def _line_files(spark: SparkSession, path: str) -> DataFrame:
     """Files with more than one JSON value, of which a page reader would return only the first.
 
-    Only between such values does a closing brace end a line and an opening one follow.
+    Only between such values does a line end in a closing brace or bracket and the next one
+    start with an opening one: inside a page a comma would stand between them.
     """
-    return spark.read.text(path, wholetext=True).where(F.col("value").rlike(r"\}[ \t\r]*\n\s*\{")).select("value")
+    return spark.read.text(path, wholetext=True).where(F.col("value").rlike(r"[\]}][ \t\r]*\n\s*[\[{]")).select("value")
 
 
 def write_statuses(statuses: DataFrame, path: str, by_timeline: bool = False) -> None:

@@ -78,6 +78,16 @@ def test_statuses_json_layouts_agree(spark, small, scratch):
     assert a == b == c
 
 
+def test_files_with_a_page_per_line_are_not_read_as_one_page(spark, scratch):
+    src = os.path.join(scratch, "page-lines")
+    os.makedirs(src)
+    with open(os.path.join(src, "a.json"), "w") as f:
+        f.write('[{"id": "1"}, {"id": "2"}]\n[{"id": "3"}]\n')
+    with pytest.raises(ValueError, match="pages=False"):
+        read_statuses(spark, src, pages=True)
+    assert {r["id"] for r in read_statuses(spark, src).collect()} == {"1", "2", "3"}
+
+
 def test_malformed_json_fails_or_is_quarantined(spark, scratch):
     src = os.path.join(scratch, "bad")
     os.makedirs(src)
