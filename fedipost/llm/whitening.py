@@ -129,7 +129,7 @@ def directions(a: np.ndarray, b: np.ndarray, values: np.ndarray) -> np.ndarray:
             for _ in range(2):
                 z -= out[:, near] @ (out[:, near].T @ z)
             if (size := float(np.linalg.norm(z))) > most:
-                best, most = z / max(size, tiny), size
+                best, most = z / size if size else z, size
             if most > 0.5:
                 break
         out[:, j] = best
