@@ -5,14 +5,16 @@ from __future__ import annotations
 import pickle
 import tempfile
 from collections.abc import Callable, Iterator
+from typing import BinaryIO
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fedipost.llm.common import documents, map_rows, text_of
 
-# Bytes of distinct text that one task holds before it spills a subtree.
+# Bytes that one task holds before it spills a subtree, and those a node takes besides its text.
 MEMORY = 64 << 20
+NODE = 700
 
 
 def _common(a: bytes, b: bytes) -> int:
@@ -43,8 +45,9 @@ class Trie:
 
     Each edge holds the bytes up to the next branch.  Equal keys meet in one node, where
     ``merge`` combines their values.  When the keys held take more than ``memory`` bytes,
-    the heaviest subtree below the first branch moves to a temporary file; later keys
-    that lead there are appended to it, and it is read back as a trie of its own.
+    the heaviest subtree below the first branch moves to a temporary file, with what was
+    spilled from inside it; later keys that lead there are appended to it, and it is read
+    back as a trie of its own.
     """
 
     def __init__(self, merge: Callable, memory: int = MEMORY) -> None:
@@ -60,7 +63,7 @@ class Trie:
             child = node.children.get(key[at])
             if child is None:
                 node.children[key[at]] = _Node(key[at:], value)
-                self.held += len(key) - at
+                self.held += len(key) - at + NODE
                 if self.held > self.memory:
                     self._spill()
                 return
@@ -70,6 +73,7 @@ class Trie:
                 child.label = child.label[same:]
                 upper.children[child.label[0]] = child
                 node.children[key[at]] = child = upper
+                self.held += NODE
             node, at = child, at + same
         pickle.dump((key[at:], value), node.spill)
 
@@ -80,11 +84,16 @@ class Trie:
         inside = [c for c in top.children.values() if c.spill is None]
         if top.spill is not None or len(top.children) + (top.value is not None) < 2 or not inside:
             return
-        weights = [sum(len(n.label) for n in _below(c)) for c in inside]
+        weights = [sum(len(n.label) + NODE for n in _below(c)) for c in inside]
         heaviest = inside[weights.index(max(weights))]
         file = tempfile.TemporaryFile()
-        for key, value in _entries(heaviest, b""):
-            pickle.dump((key, value), file)
+        for prefix, node in _walk(heaviest, b""):
+            below = prefix[len(heaviest.label) :]
+            if node.value is not None:
+                pickle.dump((below, node.value), file)
+            if node.spill is not None:
+                for key, value in _read(node.spill):
+                    pickle.dump((below + key, value), file)
         heaviest.value, heaviest.children, heaviest.spill = None, {}, file
         self.held -= max(weights)
 
@@ -98,14 +107,9 @@ class Trie:
                 yield prefix, node.value
         self.root = _Node(b"")
         for prefix, file in spilled:
-            with file:
-                file.seek(0)
-                part = Trie(self.merge, self.memory)
-                while True:
-                    try:
-                        part.insert(*pickle.load(file))
-                    except EOFError:
-                        break
+            part = Trie(self.merge, self.memory)
+            for key, value in _read(file):
+                part.insert(key, value)
             for key, value in part.items():
                 yield prefix + key, value
 
@@ -125,9 +129,15 @@ def _below(node: _Node) -> Iterator[_Node]:
         todo += node.children.values()
 
 
-def _entries(node: _Node, above: bytes) -> Iterator[tuple[bytes, object]]:
-    """Keys relative to the end of ``node``'s own edge."""
-    return ((p[len(node.label) :], n.value) for p, n in _walk(node, above) if n.value is not None)
+def _read(file: BinaryIO) -> Iterator[tuple[bytes, object]]:
+    """Keys and values of a spilled subtree, relative to its place; the file is gone afterwards."""
+    with file:
+        file.seek(0)
+        while True:
+            try:
+                yield pickle.load(file)
+            except EOFError:
+                return
 
 
 def normalized(text: Column) -> Column:
