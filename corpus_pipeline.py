@@ -20,8 +20,10 @@ from fedipost.session import table
 
 def keep_good(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Drop documents that the character model of trusted text finds malformed."""
-    whole = docs.select("doc_id", "lang", "text", F.struct(*docs.columns).alias("document"))
-    return classify(whole, table(spark, base, "labels")).where("kept").select("document.*")
+    # The text stays out of the struct, so that each row carries it once.
+    rest = F.struct(*(c for c in docs.columns if c != "text")).alias("document")
+    good = classify(docs.select("doc_id", "lang", "text", rest), table(spark, base, "labels")).where("kept")
+    return good.select(*("text" if c == "text" else F.col("document")[c].alias(c) for c in docs.columns))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
