@@ -20,6 +20,8 @@ TOP = 50
 PRIOR = 5
 # Different (language, source, term) entries a task holds while counting.
 HELD = 200_000
+# New terms of a source that a task gathers before it looks for its skyband again.
+FRESH = 5_000
 # Term counts compared in one task, and sources whose pairs one task sums.
 BUCKET_ROWS = 200_000
 SOURCE_BLOCK = 100
@@ -88,20 +90,25 @@ def skyband(count: np.ndarray, lang_count: np.ndarray, term: list[str], k: int)
 def _skybands(counts: DataFrame, k: int) -> DataFrame:
     """The skyband of each (language, source) within each partition."""
 
+    def reduced(parts: list[pa.Table]) -> pa.Table:
+        rows = pa.concat_tables(parts)
+        numbers = (rows.column(c).to_numpy() for c in ("count", "lang_count"))
+        return rows.take(skyband(*numbers, rows.column("term").to_pylist(), k)).combine_chunks()
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept: dict[tuple, pa.Table] = {}
+        held: dict[tuple, list[pa.Table]] = defaultdict(list)
+        limit: dict[tuple, int] = defaultdict(lambda: FRESH)
         for b in batches:
-            rows = pa.Table.from_batches([b])
             places = defaultdict(list)
             for i, group in enumerate(zip(b.column("lang").to_pylist(), b.column("source").to_pylist(), strict=True)):
                 places[group].append(i)
             for group, own in places.items():
-                part = rows.take(own)
-                part = pa.concat_tables([kept[group], part]) if group in kept else part
-                numbers = (part.column(c).to_numpy() for c in ("count", "lang_count"))
-                kept[group] = part.take(skyband(*numbers, part.column("term").to_pylist(), k))
-        for part in kept.values():
-            yield from part.combine_chunks().to_batches()
+                held[group].append(pa.Table.from_batches([b.take(pa.array(own))]))
+                if sum(map(len, held[group])) > limit[group]:
+                    held[group] = [reduced(held[group])]
+                    limit[group] = 2 * len(held[group][0]) + FRESH
+        for parts in held.values():
+            yield from reduced(parts).to_batches()
 
     return counts.mapInArrow(run, counts.schema)
 

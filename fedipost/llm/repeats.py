@@ -202,8 +202,9 @@ def _slices(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
 def find_repeats(docs: DataFrame, length: int = LENGTH, keep_first: bool = True) -> DataFrame:
     """Runs of strings of ``length`` bytes that occur elsewhere too: doc_id, start (of the first one), count."""
     places = sample(docs, length)
-    shared = places.groupBy("anchor").count().where("count > 1").select("anchor")
-    places = stored(places.join(shared, "anchor", "left_semi"), "shared-anchors")
+    # Stored, so that Spark deals the join out anew and can split a common anchor.
+    shared = stored(places.groupBy("anchor").count().where("count > 1").select("anchor"), "shared-anchors")
+    places = stored(places.join(shared, "anchor", "left_semi"), "shared-places")
     contexts = places.groupBy("anchor", "context").agg(F.min(_place()).alias("c"), F.first("count").alias("count"), F.count("*").alias("copies"))
     contexts = stored(contexts.select("anchor", "context", "c.doc_id", "c.start", "count", "copies"), "contexts")
     mixed = contexts.groupBy("anchor").agg(F.count("*").alias("n"), F.min("copies").alias("least")).where("n > 1")

@@ -43,6 +43,7 @@ def test_audit_matches_sums_over_all_terms(spark, monkeypatch):
     monkeypatch.setattr(divergence, "HELD", 50)
     monkeypatch.setattr(divergence, "BUCKET_ROWS", 40)
     monkeypatch.setattr(divergence, "SOURCE_BLOCK", 2)
+    monkeypatch.setattr(divergence, "FRESH", 10)
     rng = np.random.default_rng(5)
     words = [f"w{chr(97 + i)}" for i in range(26)] + ["Été", "ÉTÉ", "naïve", "WA", "x-y", "日本"]
     rows = [(["en", "fr", None][i % 3], f"s{i * i % 7}", " ".join(rng.choice(words, 12))) for i in range(150)]
