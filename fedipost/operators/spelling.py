@@ -179,7 +179,7 @@ def merge_split_words(tokens: DataFrame, key_cols: Sequence[str], terms: DataFra
     rf = freq.select(F.col("term").alias("right"), F.col("frequency").alias("rf"))
     scored = cuts.join(lf, "left").join(rf, "right")
     best = scored.groupBy("word").agg(
-        F.min(F.struct((-(F.col("lf").cast("double") * F.col("rf"))).alias("p"), "k", "left", "right")).alias("b")
+        F.min(F.struct((-(F.col("lf").cast("decimal(19,0)") * F.col("rf").cast("decimal(19,0)"))).alias("p"), "k", "left", "right")).alias("b")
     ).select("word", F.concat_ws(" ", "b.left", "b.right").alias("split"))
     out = merged.join(best, "word", "left")
     return out.select(*key_cols, "_null", "pos", F.coalesce(F.col("split"), F.col("word")).alias("word"))

@@ -20,10 +20,11 @@ from fedipost.operators import language as G
 from fedipost.operators import replies as R
 from fedipost.operators.emojis import EmojiTable, convert_by_join
 from fedipost.operators.ordering import first_rows
+from fedipost.operators.spelling import word_tokens
 from fedipost.plans.post_text import drop_stop_words
-from fedipost.plans.spelling import repair_and_correct
+from fedipost.plans.word_map import apply_map, map_words, repaired_words, split_joined
 from fedipost.plans.words import lemmatize
-from fedipost.session import spread, table
+from fedipost.session import spread, stored, table
 
 POST_KEY = ["export_file", "line_no"]
 
@@ -66,10 +67,8 @@ class Resources:
             "emoji_names", "term_frequencies", "stop_words", "tag_lexicon", "lemma_exceptions", "lemmas")))
 
 
-def clean_text(
-    rows: DataFrame, options: CleanOptions, resources: Resources, key_cols=POST_KEY, text_col="sentiment_text"
-) -> DataFrame:
-    """``key_cols`` and ``final_text``: the chosen steps applied in the fixed order."""
+def _clean_patterns(rows: DataFrame, options: CleanOptions, resources: Resources, key_cols, text_col: str) -> DataFrame:
+    """``key_cols`` and ``final_text`` after the chosen pattern steps and lower-casing."""
     c = F.col(text_col)
     if options.convert_emojis:
         if EmojiTable.fits(resources.emoji_names):
@@ -81,11 +80,29 @@ def clean_text(
     for name, step in T.PATTERN_STEPS:
         if getattr(options, name):
             c = step(c)
-    c = T.lowercase(c)
-    out = rows.select(*key_cols, c.alias("final_text"))
+    return rows.select(*key_cols, T.lowercase(c).alias("final_text"))
+
+
+def _word_map(words: DataFrame, options: CleanOptions, resources: Resources) -> DataFrame:
+    return map_words(
+        words,
+        resources.term_frequencies,
+        resources.stop_words if options.remove_stopwords else None,
+        (resources.tag_lexicon, resources.lemma_exceptions, resources.lemmas) if options.lemmatize else None,
+    )
+
+
+def clean_text(
+    rows: DataFrame, options: CleanOptions, resources: Resources, key_cols=POST_KEY, text_col="sentiment_text"
+) -> DataFrame:
+    """``key_cols`` and ``final_text``: the chosen steps applied in the fixed order.
+
+    With spelling on, the steps after it are looked up word by word in one map.
+    """
+    out = _clean_patterns(rows, options, resources, key_cols, text_col)
     if options.fix_spelling:
-        out = repair_and_correct(out, key_cols, "final_text", resources.term_frequencies)
-        out = out.withColumnRenamed("result", "final_text")
+        words = stored(repaired_words(out, key_cols, "final_text", resources.term_frequencies), "repaired-words")
+        return apply_map(words, key_cols, _word_map(words, options, resources)).withColumnRenamed("result", "final_text")
     if options.remove_stopwords:
         out = drop_stop_words(out, "final_text", resources.stop_words)
     if options.lemmatize:
@@ -190,5 +207,25 @@ def clean_text_all_steps(spark: SparkSession, base: str) -> DataFrame:
     return clean_text(posts, CleanOptions.all_on(), Resources.from_tables(spark, base))
 
 
+def cleaning_word_map(spark: SparkSession, base: str) -> DataFrame:
+    """What the full cleaning chain makes of each distinct word of the posts, and how often it occurs."""
+    options, resources = CleanOptions.all_on(), Resources.from_tables(spark, base)
+    posts = _clean_patterns(spread(table(spark, base, "post_exports")), options, resources, POST_KEY, "sentiment_text")
+    words = stored(repaired_words(posts, POST_KEY, "final_text", resources.term_frequencies), "repaired-words")
+    return _word_map(words, options, resources).join(_word_counts(words), "word")
+
+
+def split_joined_words(spark: SparkSession, base: str) -> DataFrame:
+    """Run-together words of the posts with their split into dictionary terms, and how often they occur."""
+    posts = spread(table(spark, base, "post_exports")).select(*POST_KEY, T.lowercase("sentiment_text").alias("text"))
+    counts = stored(_word_counts(word_tokens(posts, POST_KEY, "text")), "word-counts")
+    return split_joined(counts.select("word"), table(spark, base, "term_frequencies")).join(counts, "word")
+
+
+def _word_counts(words: DataFrame) -> DataFrame:
+    per_post = words.where(F.col("word").isNotNull()).groupBy(*POST_KEY, "word").agg(F.count(F.lit(1)).alias("n"))
+    return per_post.groupBy("word").agg(F.sum("n").alias("occurrences"), F.count(F.lit(1)).alias("posts"))
+
+
 # Check query in DuckDB SQL: with every step off, final_text is the lower-cased text.
 CLEAN_TEXT_DEFAULT_SQL = "SELECT export_file, line_no, lower(sentiment_text) AS final_text FROM post_exports"

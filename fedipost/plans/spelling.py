@@ -54,17 +54,3 @@ def unknown_word_counts(spark: SparkSession, base: str) -> DataFrame:
     )
     fixes = P.best_corrections(counts.select("word"), terms)
     return counts.join(fixes, "word", "left").select("word", "occurrences", "posts", "correction", "distance")
-
-
-def repair_and_correct(rows: DataFrame, key_cols: list[str], text_col: str, terms: DataFrame) -> DataFrame:
-    """Word-boundary repair followed by spelling correction, with one tokenization and one regroup.
-
-    The repaired words are corrected as tokens, so the intermediate text is
-    never rebuilt and split again; the result equals running the two jobs in turn.
-    """
-    tokens = P.word_tokens(rows, key_cols, text_col)
-    repaired = P.merge_split_words(tokens, key_cols, terms)
-    parts = repaired.select(
-        *key_cols, "_null", "pos", F.posexplode_outer(F.split("word", " ")).alias("sub", "word")
-    ).select(*key_cols, "_null", (F.col("pos") * 2 + F.coalesce(F.col("sub"), F.lit(0))).alias("pos"), "word")
-    return reassemble(P.apply_spelling(parts, terms), key_cols, "word", "_null")

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from fedipost.functions import labels as L
 from fedipost.functions import text as T
 from fedipost.operators import collection as C
+from fedipost.operators import gaps as G
+from fedipost.operators import passages as M
 from fedipost.operators import statuses as S
 from fedipost.session import spread, table
 
@@ -189,6 +191,16 @@ def hashtag_pairs(spark: SparkSession, base: str) -> DataFrame:
     return pairs.groupBy("p.tag_a", "p.tag_b").agg(F.count(F.lit(1)).alias("statuses"))
 
 
+def copied_messages(spark: SparkSession, base: str) -> DataFrame:
+    """Passages of eight words that at least three accounts posted word for word."""
+    return M.copied_messages(S.merge_status_edits(table(spark, base, "statuses")))
+
+
+def collection_gaps(spark: SparkSession, base: str) -> DataFrame:
+    """Spans of each timeline that no saved page covers, with the cursor a backfill must request."""
+    return G.collection_gaps(table(spark, base, "page_requests"))
+
+
 # ---------------------------------------------------------------------------
 # Check queries in DuckDB SQL over the same tables.
 

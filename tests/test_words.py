@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import math
+from collections import Counter
+from dataclasses import fields
+
 import duckdb
 import pytest
 import plain_python as B
@@ -9,7 +13,11 @@ from _frames import one_col
 
 from fedipost.operators.spelling import osa_distance
 from fedipost.plans import spelling, words
-from fedipost.plans.pipeline import CleanOptions, Resources, clean_text
+from fedipost.plans.pipeline import CleanOptions, Resources, clean_text, cleaning_word_map, split_joined_words
+from fedipost.plans.spelling import correct_spelling, repair_word_boundaries
+from fedipost.plans.word_map import apply_map, map_words, repaired_words, split_joined
+
+KEY = ["export_file", "line_no"]
 
 
 def resources(base):
@@ -102,14 +110,50 @@ def test_osa_distance_matches_brute_force(spark):
     assert got == [B.osa(a, b) for a, b in pairs]
 
 
-def test_clean_text_all_steps_chains_the_jobs(spark, small):
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_clean_text_all_steps_equals_the_steps_run_one_by_one(spark, request, which):
+    base = request.getfixturevalue(which)
+    res = Resources.from_tables(spark, base)
+    posts = spark.read.parquet(f"{base}/post_exports.parquet")
+    patterns = CleanOptions(**{f.name: f.name not in ("fix_spelling", "remove_stopwords", "lemmatize") for f in fields(CleanOptions)})
+    step = clean_text(posts, patterns, res)
+    for run in (repair_word_boundaries, correct_spelling):
+        step = run(step, KEY, "final_text", res.term_frequencies).withColumnRenamed("result", "final_text")
+    want = clean_text(step, CleanOptions(remove_stopwords=True, lemmatize=True), res, text_col="final_text")
+    got = {tuple(r[:2]): r[2] for r in clean_text(posts, CleanOptions.all_on(), res).collect()}
+    assert got == {tuple(r[:2]): r[2] for r in want.collect()}
+    assert len(got) == posts.count() and any(got.values())
+
+
+def test_word_map_gives_what_cleaning_gives(spark, small):
     res = Resources.from_tables(spark, small)
     posts = spark.read.parquet(f"{small}/post_exports.parquet")
-    out = clean_text(posts, CleanOptions.all_on(), res).collect()
-    assert len(out) == posts.count()
-    nulls = posts.where("sentiment_text IS NULL").count()
-    assert sum(r["final_text"] is None for r in out) == nulls
-    assert all(r["final_text"] == r["final_text"].lower() for r in out if r["final_text"] is not None)
+    rows = cleaning_word_map(spark, small).collect()
+    finals = {r["word"]: r["final_word"] for r in rows}
+    assert len(finals) == len(rows) and "" in finals.values()
+    kept = sum(r["occurrences"] * len(r["final_word"].split()) for r in rows)
+    cleaned = clean_text(posts, CleanOptions.all_on(), res).where("final_text IS NOT NULL").collect()
+    assert kept == sum(len(r["final_text"].split()) for r in cleaned)
+
+
+def test_joined_words_are_cut_like_every_way_tried(spark, small):
+    terms = {r["term"]: r["frequency"] for r in spark.read.parquet(f"{small}/term_frequencies.parquet").collect()}
+
+    def ways(word):
+        return [()] if not word else [(word[:i], *rest) for i in range(1, len(word) + 1) if word[:i] in terms for rest in ways(word[i:])]
+
+    texts = [r[0] for r in spark.read.parquet(f"{small}/post_exports.parquet").select("sentiment_text").collect() if r[0]]
+    counts = Counter(w for t in texts for w in B.WORD.findall(t.lower()))
+    want = {}
+    for w in counts:
+        if w not in terms and B.best_term(w, terms, 1) is None and (cuts := ways(w)):
+            want[w] = min(cuts, key=lambda c: (len(c), -math.prod(terms[p] for p in c), [len(p) for p in c]))
+    got = split_joined_words(spark, small).collect()
+    assert want and {r["word"]: tuple(r["parts"]) for r in got} == want
+    assert all(r["occurrences"] == counts[r["word"]] for r in got)
+    words = spark.createDataFrame([("stopthewar",), ("stop",), ("xqzj",)], "word string")
+    some = spark.createDataFrame([("stop", 9), ("the", 50), ("war", 7), ("thewar", 1)], "term string, frequency long")
+    assert [tuple(r["parts"]) for r in split_joined(words, some).collect()] == [("stop", "thewar")]
 
 
 def test_lemmatize_example(spark):
@@ -126,14 +170,14 @@ def test_lemmatize_example(spark):
 
 
 def test_repair_and_correct_equals_the_two_jobs_in_turn(spark, tables):
-    from fedipost.plans.spelling import correct_spelling, repair_and_correct, repair_word_boundaries
 
     base, (terms, _, _, _, posts) = tables
     rows = spark.read.parquet(f"{base}/post_exports.parquet").selectExpr(
         "export_file", "line_no", "lower(sentiment_text) AS text")
     tf = spark.read.parquet(f"{base}/term_frequencies.parquet")
     key = ["export_file", "line_no"]
-    fused = _by_key(repair_and_correct(rows, key, "text", tf))
+    words = repaired_words(rows, key, "text", tf)
+    fused = _by_key(apply_map(words, key, map_words(words, tf)))
     step = repair_word_boundaries(rows, key, "text", tf)
     chained = _by_key(correct_spelling(step, key, "result", tf))
     assert fused == chained
