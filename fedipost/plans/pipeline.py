@@ -10,6 +10,7 @@ one plan, and ``run_csv`` reads post CSV files and writes the result CSV.
 from __future__ import annotations
 
 from dataclasses import dataclass, fields
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,8 @@ from fedipost.operators.spelling import word_tokens
 from fedipost.plans.post_text import drop_stop_words
 from fedipost.plans.word_map import apply_map, map_words, repaired_words, split_joined
 from fedipost.plans.words import lemmatize
-from fedipost.session import spread, stored, table
+from fedipost.session import path_exists, spread, stored, table
+from fedipost.sources.csv import read_posts_csv, write_csv_folder
 
 POST_KEY = ["export_file", "line_no"]
 
@@ -124,44 +126,60 @@ class RunConfig:
     keep_original: bool = False
 
 
-def preprocess(
-    posts: DataFrame,
-    config: RunConfig,
-    resources: Resources,
-    profiles: DataFrame | None = None,
-    translation_replies: DataFrame | None = None,
-    stance_replies: DataFrame | None = None,
-) -> DataFrame:
-    """The whole cleaning run over a post table with key (export_file, line_no).
+@dataclass(frozen=True)
+class ReplyLog:
+    """Where the replies of a service are stored, and the function that asks it for more.
 
-    Output: the input columns unchanged, then subject_tag and stance_category
-    when switched on, then final_text.  Rows left with empty text are kept.
+    ``service`` gets a pandas frame of requests and returns their replies (see
+    ``operators.replies.call_service``).  Without one, stored replies alone decide.
     """
-    columns = posts.columns
-    rows = posts
-    if config.lang_mode in ("drop", "translate"):
-        if profiles is None:
-            raise ValueError("language handling needs fitted profiles")
-        rows = G.with_language(rows, profiles, POST_KEY, "sentiment_text", "_lang")
-        if config.lang_mode == "drop":
-            rows = rows.where(F.col("_lang") == "en")
-        else:
-            cache = R.translations(translation_replies).withColumnRenamed("translated", "_tr")
-            wants = (F.col("_lang") != "en") & F.col("sentiment_text").isNotNull()
-            rows = R.join_by_request(rows.withColumn("_key", F.when(wants, L.text_key("sentiment_text"))), cache, "_key")
-            rows = rows.withColumn("original_text", F.col("sentiment_text")).withColumn(
-                "sentiment_text", F.coalesce("_tr", "sentiment_text")
-            )
-        rows = rows.drop("_lang", "_key", "_tr")
-    elif config.lang_mode != "keep":
+
+    path: str
+    service: R.BatchFn | None = None
+    parallel_calls: int = 8
+
+    def ask(self, requests: DataFrame, kind: str) -> None:
+        """Send each distinct request without a successful reply once and store what comes back."""
+        if self.service is not None:
+            R.refresh_replies(requests, self.path, self.service, kind, self.parallel_calls)
+
+    def replies(self, spark: SparkSession, kind: str) -> DataFrame:
+        """All stored replies; none if the log has not been started."""
+        schema = R.TRANSLATION_REPLY_SCHEMA if kind == "translation" else R.STANCE_REPLY_SCHEMA
+        return spark.read.parquet(self.path) if path_exists(spark, self.path) else spark.createDataFrame([], schema)
+
+
+def _with_language(posts: DataFrame, config: RunConfig, profiles: DataFrame | None) -> DataFrame:
+    """Posts with the key of the translation they need, or English ones only, by the language mode."""
+    if config.lang_mode == "keep":
+        return posts
+    if config.lang_mode not in ("drop", "translate"):
         raise ValueError(f"unknown language mode {config.lang_mode!r}")
-    rows = first_rows(rows, POST_KEY, config.limit)
+    if profiles is None:
+        raise ValueError("language handling needs fitted profiles")
+    rows = G.with_language(posts, profiles, POST_KEY, "sentiment_text", "_lang")
+    if config.lang_mode == "drop":
+        return rows.where(F.col("_lang") == "en").drop("_lang")
+    wants = (F.col("_lang") != "en") & F.col("sentiment_text").isNotNull()
+    return rows.withColumn("_key", F.when(wants, L.text_key("sentiment_text"))).drop("_lang")
+
+
+def _translated(rows: DataFrame, config: RunConfig, replies: DataFrame | None) -> DataFrame:
+    """Rows with stored translations in place of their text, and the first ones of them if there is a limit."""
+    if config.lang_mode == "translate":
+        cache = R.translations(replies).withColumnRenamed("translated", "_tr")
+        rows = R.join_by_request(rows, cache, "_key").withColumn("original_text", F.col("sentiment_text"))
+        rows = rows.withColumn("sentiment_text", F.coalesce("_tr", "sentiment_text")).drop("_key", "_tr")
+    return first_rows(rows, POST_KEY, config.limit)
+
+
+def _labelled_and_cleaned(rows: DataFrame, columns: list[str], config: RunConfig, resources: Resources, replies: DataFrame | None) -> DataFrame:
     out_cols = list(columns) + (["original_text"] if config.keep_original and config.lang_mode == "translate" else [])
     if config.extract_tags:
         rows = rows.withColumn("subject_tag", L.subject_tag("sentiment_text"))
         out_cols.append("subject_tag")
     if config.stance_model:
-        rows = R.label_stance(rows, stance_replies, config.stance_model).drop("request_key")
+        rows = R.label_stance(rows, replies, config.stance_model).drop("request_key")
         out_cols.append("stance_category")
     opts = config.options
     emoji_join = opts.convert_emojis and not EmojiTable.fits(resources.emoji_names)
@@ -173,6 +191,23 @@ def preprocess(
     return rows.join(cleaned, POST_KEY, "left").select(*out_cols, "final_text")
 
 
+def preprocess(
+    posts: DataFrame,
+    config: RunConfig,
+    resources: Resources,
+    profiles: DataFrame | None = None,
+    translation_replies: DataFrame | None = None,
+    stance_replies: DataFrame | None = None,
+) -> DataFrame:
+    """The whole cleaning run over a post table with key (export_file, line_no).
+
+    Output: the input columns unchanged, then subject_tag and stance_category
+    when switched on, then final_text.  Rows left with empty text are kept.
+    """
+    rows = _translated(_with_language(posts, config, profiles), config, translation_replies)
+    return _labelled_and_cleaned(rows, posts.columns, config, resources, stance_replies)
+
+
 def run_csv(
     spark: SparkSession,
     input_root: str,
@@ -180,19 +215,71 @@ def run_csv(
     config: RunConfig,
     resources: Resources,
     profiles: DataFrame | None = None,
-    translation_replies: DataFrame | None = None,
-    stance_replies: DataFrame | None = None,
+    translations: ReplyLog | None = None,
+    stances: ReplyLog | None = None,
+    pending_path: str | None = None,
 ) -> DataFrame:
     """Read exported post CSV files, run the cleaning and write the result CSV (overwriting).
 
-    Returns the result as read back from the written files.
+    A reply log with a service is first filled: translations, then stances, which are asked
+    for the translated texts.  Each distinct text is sent once, and its reply stored before
+    anything uses it, so a run that was stopped goes on where it was, and a rerun asks only
+    for what is still missing.  The requests that stay unanswered are written to
+    ``pending_path`` (service, request_key, text, posts, failed_attempts, last_error).
+
+    Returns the result; in the CSV, empty text and null look the same.
     """
-    from fedipost.plans.io import write_result
-    from fedipost.sources.csv import read_posts_csv
+    posts = stored(read_posts_csv(spark, input_root), "posts")
+    rows = _with_language(posts, config, profiles)
+    pending, translation_replies, stance_replies = [], None, None
+
+    def answered(log: ReplyLog, requests: DataFrame, kind: str, text: str) -> DataFrame:
+        log.ask(requests, kind)
+        replies = log.replies(spark, kind)
+        open_ = R.pending_requests(requests, replies.select("request_key", "error", "replied_at"), text)
+        pending.append(open_.select(F.lit(kind).alias("service"), "request_key", F.col(text).alias("text"), "posts", "failed_attempts", "last_error"))
+        return replies
+
+    if config.lang_mode == "translate":
+        rows = stored(rows, "posts-by-language")
+        requests = rows.where("_key IS NOT NULL").select(F.col("_key").alias("request_key"), F.col("sentiment_text").alias("source_text"))
+        translation_replies = answered(translations, requests, "translation", "source_text")
+    rows = stored(_translated(rows, config, translation_replies), "posts-to-clean")
+    if config.stance_model:
+        texts = rows.where("sentiment_text IS NOT NULL")
+        requests = texts.select(
+            L.stance_request_key("sentiment_text", config.stance_model).alias("request_key"), L.stance_request_text("sentiment_text").alias("request_text")
+        )
+        stance_replies = answered(stances, requests, "stance", "request_text")
+    if pending and pending_path:
+        reduce(DataFrame.unionByName, pending).write.mode("errorifexists").parquet(pending_path)
+    result = stored(_labelled_and_cleaned(rows, posts.columns, config, resources, stance_replies), "cleaned-posts")
+    write_csv_folder(result, output_path, overwrite=True, order_by=POST_KEY)
+    return result
+
+
+def refine_posts(
+    spark: SparkSession,
+    input_root: str,
+    base: str,
+    output_path: str,
+    pending_path: str | None = None,
+    translate: R.BatchFn | None = None,
+    ask_stance: R.BatchFn | None = None,
+    logs: tuple[str, str] | None = None,
+) -> DataFrame:
+    """The complete run over the CSV files under ``input_root``: translated, cleaned by all steps, labelled, written as CSV.
 
-    posts = read_posts_csv(spark, input_root)
-    result = preprocess(posts, config, resources, profiles, translation_replies, stance_replies)
-    return write_result(result, output_path)
+    ``base`` holds the word lists, language samples and, unless ``logs`` names other folders,
+    the stored translation and stance replies.
+    """
+    translation_log, stance_log = logs or (f"{base}/translation_replies.parquet", f"{base}/stance_replies.parquet")
+    config = RunConfig("translate", options=CleanOptions.all_on(), extract_tags=True, stance_model=L.DEFAULT_STANCE_MODEL, keep_original=True)
+    profiles = G.store_profiles(G.fit_profiles(table(spark, base, "language_samples")))
+    return run_csv(
+        spark, input_root, output_path, config, Resources.from_tables(spark, base), profiles,
+        ReplyLog(translation_log, translate), ReplyLog(stance_log, ask_stance), pending_path,
+    )
 
 
 def clean_text_default(spark: SparkSession, base: str) -> DataFrame:

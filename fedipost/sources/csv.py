@@ -15,14 +15,18 @@ from fedipost.session import fresh_dir
 
 POST_CSV_COLUMNS = ["created_at", "username", "sentiment_text", "url"]
 
-READ_OPTIONS = {"header": True, "multiLine": True, "escape": '"', "quote": '"', "encoding": "UTF-8"}
+# A field without any text is null; one written as "" is an empty text.  Spark tells them
+# apart only if null is given a spelling of its own, which no text file holds.
+READ_OPTIONS = {"header": True, "multiLine": True, "escape": '"', "quote": '"', "encoding": "UTF-8", "nullValue": "\0"}
+
+
 def read_posts_csv(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
     """Rows of every CSV file under ``root``, all columns as text.
 
     ``export_file`` is the file's path relative to ``root`` and ``line_no``
     the record's position in it (1 = first after the header), both taken
     straight after the scan.  A quoted line break stays inside its record,
-    an empty field reads as null and the text 'NA' stays 'NA'.
+    an empty field reads as null (a quoted one as empty text) and the text 'NA' stays 'NA'.
     """
     columns = columns or POST_CSV_COLUMNS
     schema = ", ".join(f"`{c}` STRING" for c in columns)
