@@ -66,3 +66,10 @@ def test_merges_rewrite_only_the_buckets_they_change(spark, scratch):
     os.makedirs(f"{scratch}/cache/lists/999999999999-stopped")  # a merge that was cut off
     assert cache.merge(spark.createDataFrame([("7", 700)], "k string, n int"), largest) == 1
     assert {r["k"]: r["n"] for r in cache.rows().collect()} == {str(i): i for i in range(100)} | {"7": 700, None: 1}
+
+
+def test_merging_translations_again_changes_no_file(spark, small, scratch):
+    first = as_rows(replies.translation_cache(spark, small, f"{scratch}/cache"))
+    before = files(f"{scratch}/cache")
+    assert as_rows(replies.translation_cache(spark, small, f"{scratch}/cache")) == first
+    assert files(f"{scratch}/cache") == before
