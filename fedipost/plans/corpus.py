@@ -15,8 +15,10 @@ from fedipost.functions import labels as L
 from fedipost.functions import text as T
 from fedipost.operators.collection import top_n_per_group
 from fedipost.operators.ordering import first_rows
+from fedipost.operators.topics import TOPICS, discover_topics as learn_topics
+from fedipost.plans.language import filter_language
 from fedipost.plans.post_text import drop_stop_words
-from fedipost.session import spread, table
+from fedipost.session import fresh_dir, spread, table
 
 POST_KEY = ["export_file", "line_no"]
 POST_COLUMNS = ["export_file", "line_no", "created_at", "username", "sentiment_text", "url"]
@@ -72,6 +74,14 @@ def top_terms_by_topic(spark: SparkSession, base: str, k: int = 10) -> DataFrame
     return ranked.select("subject_tag", "rank", "term", "occurrences")
 
 
+def discover_topics(spark: SparkSession, base: str, k: int = TOPICS, path: str | None = None) -> DataFrame:
+    """One of ``k`` learnt topics for every English post; each topic's typical terms are written to ``path``."""
+    rows = _with_final_text(spark, base, filter_language(spark, base), *map(F.col, POST_KEY))
+    topics, terms = learn_topics(rows.select(*POST_KEY, "final_text"), F.coalesce(_terms(F.col("final_text")), F.array().cast("array<string>")), k)
+    terms.write.parquet(path or fresh_dir(spark, "topic-terms"))
+    return topics.select(*POST_KEY, "topic")
+
+
 def topic_summary(spark: SparkSession, base: str) -> DataFrame:
     """Posts, distinct texts and cleaned-text volume per topic."""
     posts = spread(table(spark, base, "post_exports")).where(F.col("sentiment_text").isNotNull())

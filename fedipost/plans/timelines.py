@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fedipost.functions import labels as L
 from fedipost.functions import text as T
+from fedipost.operators import accounts as A
 from fedipost.operators import collection as C
 from fedipost.operators import gaps as G
 from fedipost.operators import passages as M
@@ -196,6 +197,16 @@ def copied_messages(spark: SparkSession, base: str) -> DataFrame:
     return M.copied_messages(S.merge_status_edits(table(spark, base, "statuses")))
 
 
+def coordinated_accounts(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of accounts that post the same passages within an hour, a sign of steered campaigns."""
+    return A.coordinated_accounts(S.merge_status_edits(_statuses(spark, base)))
+
+
+def influential_accounts(spark: SparkSession, base: str) -> DataFrame:
+    """Accounts by who mentions them, mentions by influential accounts weighing more."""
+    return A.influential_accounts(S.merge_status_edits(_statuses(spark, base)))
+
+
 def collection_gaps(spark: SparkSession, base: str) -> DataFrame:
     """Spans of each timeline that no saved page covers, with the cursor a backfill must request."""
     return G.collection_gaps(table(spark, base, "page_requests"))
