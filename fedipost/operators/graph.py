@@ -9,7 +9,7 @@ from fedipost.session import ensure_checkpoint_dir
 
 DAMPING = 0.85
 # Influence is settled once no score changes by a larger share between two checks.
-PRECISION = 1e-9
+PRECISION = 1e-8
 # Steps between two checks.
 STEPS = 4
 

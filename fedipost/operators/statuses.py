@@ -161,17 +161,24 @@ def complete_batches(spark: SparkSession, store_path: str, batch_id: str = "*")
     return sorted(f.getPath().getParent().toString() for f in found)
 
 
+def write_batch(store_path: str, rows: DataFrame, batch_id: str) -> None:
+    """Write ``rows`` as one batch of the log at ``store_path``, unless that batch is complete already.
+
+    Every write gets a folder of its own, and one that a crash left half-written is
+    neither read nor taken for the batch.
+    """
+    if not complete_batches(rows.sparkSession, store_path, batch_id):
+        rows.write.parquet(f"{store_path.rstrip('/')}/batch={batch_id}/try={uuid.uuid4().hex}")
+
+
 def upsert_statuses(store_path: str, new_rows: DataFrame, batch_id: str) -> DataFrame:
     """Add one batch of raw rows to the status log at ``store_path`` and return the current table.
 
     The log keeps each batch under ``batch=<batch_id>``; a batch already
     stored is not written again, so re-merging the same input changes
     nothing, while a late-arriving older version cannot replace a newer one
-    because the current row is chosen by version order, not arrival.  Every
-    write gets a folder of its own, and one that a crash left half-written is
-    neither read nor taken for the batch.
+    because the current row is chosen by version order, not arrival.
     """
     spark = new_rows.sparkSession
-    if not complete_batches(spark, store_path, batch_id):
-        new_rows.write.parquet(f"{store_path.rstrip('/')}/batch={batch_id}/try={uuid.uuid4().hex}")
+    write_batch(store_path, new_rows, batch_id)
     return merge_status_edits(spark.read.schema(new_rows.schema).parquet(*complete_batches(spark, store_path)))

@@ -15,9 +15,9 @@ from fedipost.operators.collection import top_n_per_group
 from fedipost.session import stored
 
 TOPICS = 10
-ROUNDS = 15
+ROUNDS = 25
 # Learning ends once fewer lists than this share move to another topic.
-SETTLED = 0.01
+SETTLED = 0.002
 # A topic with a smaller share of the lists gets half of the largest topic's.
 LEAST = 0.02
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,10 +12,9 @@ from fedipost.functions import text as T
 from fedipost.operators import collection as C
 from fedipost.plans.language import preprocess_posts
 from fedipost.plans.post_text import drop_stop_words
-from fedipost.session import fresh_dir, table
+from fedipost.session import fresh_dir, stored, table
 from fedipost.sources.csv import (
     POST_CSV_COLUMNS,
-    read_posts_csv,
     read_single_csv,
     write_csv_folder,
     write_single_csv,
@@ -22,6 +23,9 @@ from fedipost.sources.statuses import read_statuses
 
 
 
+log = logging.getLogger(__name__)
+
+
 def collect_to_csv(statuses: DataFrame, out_path: str, instance: str = C.DEFAULT_INSTANCE,
                    hashtag: str = C.DEFAULT_HASHTAG, cap: int = C.DEFAULT_CAP) -> dict:
     """Collect one timeline and write the posts as one CSV deliverable.
@@ -29,14 +33,18 @@ def collect_to_csv(statuses: DataFrame, out_path: str, instance: str = C.DEFAULT
     Returns the kept count, whether a file was written, and the username and
     text of the first ten posts.  No file is written when nothing is kept.
     """
-    posts = C.collect_timeline(statuses, instance, hashtag, cap).persist()
+    return deliver_posts(stored(C.collect_timeline(statuses, instance, hashtag, cap), "collected-posts"), out_path)
+
+
+def deliver_posts(posts: DataFrame, out_path: str) -> dict:
+    """Write stored posts as one CSV file and report them, as ``collect_to_csv`` does."""
     kept = posts.count()
     written = write_single_csv(posts, out_path, ["position"], POST_CSV_COLUMNS) if kept else False
     preview = [
         (r["username"], r["sentiment_text"])
         for r in posts.where(F.col("position") <= 10).orderBy("position").collect()
     ]
-    posts.unpersist()
+    log.info("kept %d posts; the first ten: %s", kept, preview)
     return {"kept": kept, "written": written, "path": out_path if written else None, "preview": preview}
 
 
@@ -91,9 +99,14 @@ def read_and_collect(spark: SparkSession, pages_path: str, instance: str = C.DEF
     return C.collect_timeline(read_statuses(spark, pages_path, pages), instance, hashtag, cap)
 
 
-def read_exports(spark: SparkSession, root: str) -> DataFrame:
-    """Exported post CSV files under ``root`` with file and record position."""
-    return read_posts_csv(spark, root)
+def collect_saved_pages(spark: SparkSession, pages_path: str, out_path: str, instance: str = C.DEFAULT_INSTANCE,
+                        hashtag: str = C.DEFAULT_HASHTAG, cap: int = C.DEFAULT_CAP, pages: bool = False) -> tuple[DataFrame, dict]:
+    """The whole collection run: posts of one timeline from saved JSON pages, written as one CSV file.
+
+    Returns the posts and the report of ``collect_to_csv``, which is logged too.
+    """
+    posts = stored(read_and_collect(spark, pages_path, instance, hashtag, cap, pages), "collected-posts")
+    return posts, deliver_posts(posts, out_path)
 
 
 # ---------------------------------------------------------------------------

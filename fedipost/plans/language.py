@@ -15,7 +15,8 @@ from fedipost.operators import language as G
 from fedipost.operators import replies as R
 from fedipost.operators import statuses as S
 from fedipost.operators.ordering import first_rows
-from fedipost.session import spread, table
+from fedipost.session import fresh_dir, spread, stored, table
+from fedipost.sources.keyed import KeyedTable
 
 POST_KEY = ["export_file", "line_no"]
 POST_COLUMNS = ["export_file", "line_no", "created_at", "username", "sentiment_text", "url"]
@@ -88,11 +89,14 @@ def preprocess_posts_labelled(spark: SparkSession, base: str, n: int | None = No
     )
 
 
-def translated_posts(spark: SparkSession, base: str) -> DataFrame:
-    """Posts with their label and, for non-English text, the stored translation."""
+def translated_posts(spark: SparkSession, base: str, replies: DataFrame | None = None) -> DataFrame:
+    """Posts with their label and, for non-English text, the stored translation.
+
+    ``replies`` are those of the translation service, by default all in its table.
+    """
     posts = spread(table(spark, base, "post_exports"))
     labelled = G.with_language(posts, fitted_profiles(spark, base), POST_KEY, "sentiment_text", "lang")
-    cache = R.translations(table(spark, base, "translation_replies")).withColumnRenamed("translated", "_translation")
+    cache = R.translations(table(spark, base, "translation_replies") if replies is None else replies).withColumnRenamed("translated", "_translation")
     wants = (F.col("lang") != "en") & F.col("sentiment_text").isNotNull()
     keyed = labelled.withColumn("_key", F.when(wants, L.text_key("sentiment_text")))
     joined = R.join_by_request(keyed, cache, "_key")
@@ -105,9 +109,18 @@ def translated_posts(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def translate_posts(spark: SparkSession, base: str) -> DataFrame:
-    """Every post, non-English text replaced by its stored translation when there is one."""
-    t = translated_posts(spark, base)
+def translate_posts(spark: SparkSession, base: str, path: str | None = None, pending_path: str | None = None) -> DataFrame:
+    """Every post, non-English text replaced by its stored translation when there is one.
+
+    Replies are merged into the cache under ``path`` before they are used, and each distinct
+    text still to be sent is written once to ``pending_path`` (both are new folders by default).
+    """
+    cache = KeyedTable(spark, path or fresh_dir(spark, "translation-cache"), R.TRANSLATION_REPLY_SCHEMA, ("request_key",))
+    cache.merge(table(spark, base, "translation_replies"), DataFrame.distinct)
+    t = stored(translated_posts(spark, base, cache.rows()), "translated-posts")
+    missing = t.where((F.col("lang") != "en") & F.col("original_text").isNotNull() & ~F.col("translated"))
+    requests = missing.select(L.text_key("original_text").alias("request_key"), F.col("original_text").alias("source_text"))
+    R.pending_requests(requests, cache.rows(), "source_text").write.parquet(pending_path or fresh_dir(spark, "pending-translations"))
     return t.select("export_file", "line_no", "lang", "original_text", "sentiment_text", "translated")
 
 

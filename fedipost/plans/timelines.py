@@ -12,7 +12,7 @@ from fedipost.operators import collection as C
 from fedipost.operators import gaps as G
 from fedipost.operators import passages as M
 from fedipost.operators import statuses as S
-from fedipost.session import spread, table
+from fedipost.session import fresh_dir, spread, table
 
 
 def _statuses(spark: SparkSession, base: str) -> DataFrame:
@@ -84,20 +84,43 @@ def resume_collection(
     instance: str = C.DEFAULT_INSTANCE,
     hashtag: str = C.DEFAULT_HASHTAG,
     cap: int = C.DEFAULT_CAP,
+    path: str | None = None,
 ) -> DataFrame:
-    """Posts that complete a collection stopped at ``cursor`` with ``kept`` posts written."""
-    return C.resume_collection(_statuses(spark, base), cursor, kept, instance, hashtag, cap)
+    """Posts that complete a collection stopped at ``cursor`` with ``kept`` posts written.
 
+    They are appended to the posts under ``path`` (a new folder by default), followed by the
+    new cursor and count.  Resuming again from the same count writes nothing a second time.
+    """
+    path = path or fresh_dir(spark, "resumed-collection")
+    posts = C.resume_collection(_statuses(spark, base), cursor, kept, instance, hashtag, cap)
+    S.write_batch(f"{path}/posts", posts, str(kept))
+    added = spark.read.schema(posts.schema).parquet(S.complete_batches(spark, f"{path}/posts", str(kept))[0])
+    last = F.max_by("post_id", "position")
+    state = added.agg(F.coalesce(last, F.lit(cursor)).alias("cursor"), F.coalesce(F.max("position"), F.lit(kept)).alias("kept"))
+    S.write_batch(f"{path}/state", state, str(kept))
+    return added
+
+
+def validate_statuses(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Every raw row with its failed checks and a validity flag.
+
+    Valid rows are written to the table ``clean`` under ``path`` (a new folder by default),
+    the others to ``quarantine``, and the rows per failed check to ``problems``.
+    """
+    path = path or fresh_dir(spark, "validated-statuses")
+    checked = S.validate_statuses(_statuses(spark, base))
+    S.split_validated(checked, f"{path}/clean", f"{path}/quarantine").write.parquet(f"{path}/problems")
+    none = F.array().cast("array<string>").alias("problems")
+    clean = spark.read.parquet(f"{path}/clean").select("id", "hashtag", "fetched_at", "created_ts", none, F.lit(True).alias("valid"))
+    return clean.union(spark.read.parquet(f"{path}/quarantine").select(*clean.columns))
 
-def validate_statuses(spark: SparkSession, base: str) -> DataFrame:
-    """Every raw row with its failed checks and a validity flag."""
-    v = S.validate_statuses(_statuses(spark, base))
-    return v.select("id", "hashtag", "fetched_at", "created_ts", "problems", "valid")
 
+def merge_status_edits(spark: SparkSession, base: str, path: str | None = None, batch: str = "statuses") -> DataFrame:
+    """One current row per status id, once the raw rows are merged into the status table under ``path``.
 
-def merge_status_edits(spark: SparkSession, base: str) -> DataFrame:
-    """One current row per status id."""
-    return S.merge_status_edits(_statuses(spark, base))
+    ``batch`` names these rows; a batch that the table holds already changes nothing.
+    """
+    return S.upsert_statuses(path or fresh_dir(spark, "status-table"), _statuses(spark, base), batch)
 
 
 def late_statuses(spark: SparkSession, base: str, threshold_hours: float = 24.0) -> DataFrame:

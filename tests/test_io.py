@@ -151,3 +151,51 @@ def test_single_csv_quotes_exactly_what_needs_it(spark, scratch):
     write_single_csv(df, target)
     text = open(target, encoding="utf-8", newline="").read()
     assert text == 'a,b,c,d,e\n"  padded  ",plain,,"q""x",\n'
+
+
+def test_collection_from_pages_to_csv(spark, small, scratch):
+    from fedipost.plans.io import collect_saved_pages
+    from fedipost.sources.statuses import write_statuses
+
+    write_statuses(spark.read.parquet(f"{small}/statuses.parquet"), f"{scratch}/pages", True)
+    posts, report = collect_saved_pages(spark, f"{scratch}/pages", f"{scratch}/out/posts.csv", cap=7)
+    rows = posts.orderBy("position").collect()
+    assert report["kept"] == len(rows) == 7 and report["preview"] == [(r["username"], r["sentiment_text"]) for r in rows]
+    assert os.path.isfile(f"{scratch}/out/posts.csv")
+    _, report = collect_saved_pages(spark, f"{scratch}/pages", f"{scratch}/out/none.csv", hashtag="nosuchtag")
+    assert report["kept"] == 0 and not os.path.exists(f"{scratch}/out/none.csv")
+
+
+def test_resuming_appends_once_and_saves_its_state(spark, small, scratch):
+    from fedipost.plans import timelines
+
+    whole = [r["post_id"] for r in timelines.collect_timeline(spark, small, cap=12).orderBy("position").collect()]
+    timelines.resume_collection(spark, small, cap=5, path=scratch)
+    state = spark.read.parquet(f"{scratch}/state/batch=0/*").first()
+    for _ in range(2):  # the second run writes nothing
+        timelines.resume_collection(spark, small, state["cursor"], state["kept"], cap=12, path=scratch)
+    stored = spark.read.parquet(f"{scratch}/posts/*/*").orderBy("position").collect()
+    assert [r["post_id"] for r in stored] == whole and [r["position"] for r in stored] == list(range(1, 13))
+
+
+def test_status_tables_are_written(spark, small, scratch):
+    from fedipost.plans import timelines
+
+    checked = timelines.validate_statuses(spark, small, f"{scratch}/v")
+    bad = checked.where("NOT valid").count()
+    assert spark.read.parquet(f"{scratch}/v/clean").count() == checked.count() - bad
+    assert spark.read.parquet(f"{scratch}/v/quarantine").count() == bad
+    first = timelines.merge_status_edits(spark, small, f"{scratch}/m")
+    again = timelines.merge_status_edits(spark, small, f"{scratch}/m")
+    assert first.exceptAll(again).count() == again.exceptAll(first).count() == 0
+
+
+def test_open_requests_are_written_beside_the_results(spark, small, scratch):
+    from fedipost.plans import language, replies
+
+    replies.label_stance(spark, small, path=f"{scratch}/s", pending_path=f"{scratch}/ps")
+    written, want = spark.read.parquet(f"{scratch}/ps"), replies.pending_stance_requests(spark, small)
+    assert {r["request_key"] for r in written.collect()} == {r["request_key"] for r in want.collect()}
+    language.translate_posts(spark, small, f"{scratch}/t", f"{scratch}/pt")
+    want = {r["request_key"] for r in language.pending_translation_requests(spark, small).collect()}
+    assert {r["request_key"] for r in spark.read.parquet(f"{scratch}/pt").collect()} == want
