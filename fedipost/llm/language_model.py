@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -18,29 +19,50 @@ LANGUAGES = 4
 BANDS = (8, 0.0001)  # rare: up to 8 times; common: over one in ten thousand tokens
 CLASSES = (LANGUAGES + 1) * 3
 UNSEEN = CLASSES  # as context only
-# A token's context code is its class and 8 bits of its word's hash.
+# A token's code is its class and 24 bits of its word's hash.
+HASH = 24
+# Within a class, a word is found by two digits of its hash, then by its count among words with both.
+DIGITS = 16
+# Class features: previous word, the two before it, and the previous pair; words cut to class and 8 bits.
+KINDS = 4
 CODES = 16 << 8
-KINDS = 4  # features: previous word, the two skips before it, and the previous pair
+# Word features (previous word, the one before it, and the pair, with the digit to predict) share hashed rows.
+WORD_KINDS = 3
+WORD_ROWS = 1 << 16
+PRIOR = 10.0
+LIMIT = 10.0  # of a weight, either way
 ROUNDS = 2
 RATE = 0.7
 BLOCK_BYTES = 16 << 20
-BATCH = 1 << 17
+BATCH = 1 << 18
 
 
-def features(codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Feature numbers of every token, one row per kind, for texts laid end to end.
+def before(codes: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
+    """Codes of the tokens one, two and three places back, for texts laid end to end.
 
     ``starts`` has each token's distance from its text's first token; what lies before it
     has the code 0.
     """
     back = []
     for k in (1, 2, 3):
-        before = np.zeros_like(codes)
-        before[k:] = codes[:-k]
-        before[starts < k] = 0
-        back.append(before.astype(np.int32))
-    pair = (back[0] >> 8 << 8) | (back[1] >> 8 << 4) | ((back[0] * 31 + back[1]) & 15)
-    return np.stack([*back, pair]) + (np.arange(KINDS, dtype=np.int32) * CODES)[:, None]
+        earlier = np.zeros_like(codes)
+        earlier[k:] = codes[:-k]
+        earlier[starts < k] = 0
+        back.append(earlier)
+    return back
+
+
+def features(back: list[np.ndarray]) -> np.ndarray:
+    """Numbers of every token's class features, one row per kind."""
+    short = [(b >> HASH << 8 | b & 255).astype(np.uint16) for b in back]
+    pair = (short[0] >> 8 << 8) | (short[1] >> 8 << 4) | ((short[0] * 31 + short[1]) & 15)
+    return np.stack([*short, pair]) + (np.arange(KINDS, dtype=np.uint16) * CODES)[:, None]
+
+
+def log_softmax(logits: np.ndarray) -> np.ndarray:
+    """Natural log of the softmax of each row, in place; ``LIMIT`` keeps the exponentials in range."""
+    logits -= np.log(np.exp(logits) @ np.ones(logits.shape[1], np.float32))[:, None]
+    return logits
 
 
 def class_scores(weights: np.ndarray, found: np.ndarray) -> np.ndarray:
@@ -48,36 +70,99 @@ def class_scores(weights: np.ndarray, found: np.ndarray) -> np.ndarray:
     logits = weights[found[0]]
     for row in found[1:]:
         logits += weights[row]
-    logits -= logits.max(axis=1, keepdims=True)
-    logits -= np.log(np.exp(logits).sum(axis=1, keepdims=True))
-    return logits
+    return log_softmax(logits)
 
 
-def gradient(weights: np.ndarray, codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Observed minus expected class counts of every feature; the last column counts its tokens."""
-    out = np.zeros((len(weights), CLASSES + 1))
-    target = codes >> 8
-    seen = target != UNSEEN
-    found = features(codes, starts)[:, seen]
-    errors = -np.exp(class_scores(weights, found))
-    errors[np.arange(len(errors)), target[seen]] += 1
-    for row in found:
-        for c in range(CLASSES):
-            out[:, c] += np.bincount(row, errors[:, c], len(weights))
-        out[:, -1] += np.bincount(row, minlength=len(weights))
-    return out
-
+def digit_scores(
+    weights: np.ndarray, usual: np.ndarray, codes: np.ndarray, back: list[np.ndarray]
+) -> Iterator[tuple[np.ndarray, list[np.ndarray], np.ndarray]]:
+    """For either digit of the tokens' words: the digit, its feature rows, and all digits' log probabilities.
 
-def step(weights: np.ndarray, total: np.ndarray, share: np.ndarray) -> np.ndarray:
-    """Weights after one update, scaled by each feature's tokens and each class's share."""
-    scale = (total[:, -1:] + 20) * (share * (1 - share) + 0.02) * KINDS
-    return (weights + np.clip(RATE * total[:, :-1] / scale, -1.5, 1.5)).astype(np.float32)
+    ``usual`` has the digits' log probabilities without context, by class and first digit.
+    """
+    klass, high, low = codes >> HASH, codes >> 4 & 15, codes & 15
+    contexts = (back[0], back[1], back[0] * 31 + back[1])
+    for node, digit in ((klass, high), (16 + klass * DIGITS + high, low)):
+        rows = [
+            (((c * 2654435761) ^ (node * WORD_KINDS + k) * 2246822519) * 3266489917 >> 16).astype(np.uint16)
+            for k, c in enumerate(contexts)
+        ]
+        logits = usual[node]
+        for row in rows:
+            logits += weights[row]
+        yield digit, rows, log_softmax(logits)
+
+
+def add_rows(total: np.ndarray, found: Iterable[np.ndarray], values: np.ndarray) -> None:
+    """Add each row of ``values`` to the columns of ``total`` that each array of ``found`` names."""
+    columns = np.ascontiguousarray(values.T, np.float64)
+    for row in found:
+        row = row.astype(np.intp)
+        for sums, column in zip(total, columns, strict=True):
+            sums += np.bincount(row, column, len(sums))
+
+
+class Sums:
+    """What one task adds up for an update, over the seen words of its texts."""
+
+    def __init__(self) -> None:
+        self.classes = np.zeros((CLASSES + 1, KINDS * CODES))  # observed minus expected; the last counts tokens
+        self.expected = np.zeros((DIGITS, WORD_ROWS))
+        self.observed = np.zeros(WORD_ROWS * DIGITS, np.int64)  # the same each time, so counted in the first round only
+
+    def add(self, model: Model, codes: np.ndarray, starts: np.ndarray) -> None:
+        back = before(codes, starts)
+        seen = codes >> HASH != UNSEEN
+        codes, back = codes[seen], [b[seen] for b in back]
+        target, at = codes >> HASH, np.arange(len(codes))
+        found = features(back)
+        scores = class_scores(model.classes, found)
+        errors = np.ones((len(codes), CLASSES + 1), np.float32)
+        errors[:, :-1] = -np.exp(scores)
+        errors[at, target] += 1
+        add_rows(self.classes, found, errors)
+        for digit, rows, scores in digit_scores(model.words, model.usual, codes, back):
+            add_rows(self.expected, rows, np.exp(scores))
+            if model.observed is None:
+                for row in rows:
+                    self.observed += np.bincount(row * np.int64(DIGITS) + digit, minlength=len(self.observed))
+
+    def flat(self) -> np.ndarray:
+        return np.concatenate([a.ravel() for a in (self.classes.T, self.expected.T, self.observed)]).astype(np.float32)
+
+
+@dataclass
+class Model:
+    """Weights of the class features and of the word features, and the digits' usual log probabilities."""
+
+    classes: np.ndarray
+    words: np.ndarray
+    usual: np.ndarray
+    observed: np.ndarray | None = None
+
+    def updated(self, total: np.ndarray, share: np.ndarray) -> Model:
+        """The model after one update by the corpus's summed ``Sums``.
+
+        Class weights move along the gradient, scaled by each feature's tokens and each
+        class's share; word weights by the ratio of observed to expected digits.
+        """
+        parts = np.split(total, np.cumsum([KINDS * CODES * (CLASSES + 1), WORD_ROWS * DIGITS]))
+        classes = parts[0].reshape(-1, CLASSES + 1)
+        scale = (classes[:, -1:] + 20) * (share * (1 - share) + 0.02) * KINDS
+        expected = parts[1].reshape(-1, DIGITS)
+        observed = parts[2].reshape(-1, DIGITS) if self.observed is None else self.observed
+        return Model(
+            np.clip(self.classes + np.clip(RATE * classes[:, :-1] / scale, -1.5, 1.5), -LIMIT, LIMIT).astype(np.float32),
+            np.clip(self.words + RATE * np.log((observed + PRIOR) / (expected + PRIOR)), -LIMIT, LIMIT).astype(np.float32),
+            self.usual,
+            observed,
+        )
 
 
 def laid_out(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Codes of several texts end to end, distances from each text's start, and text offsets."""
-    codes = np.frombuffer(b"".join(texts), "<u2")
-    lengths = np.array([len(t) // 2 for t in texts], np.int64)
+    codes = np.frombuffer(b"".join(texts), "<u4")
+    lengths = np.array([len(t) // 4 for t in texts], np.int64)
     offsets = np.cumsum(lengths) - lengths
     return codes, np.arange(len(codes)) - np.repeat(offsets, lengths), offsets
 
@@ -86,7 +171,7 @@ def batches_of(texts: list[bytes], most: int = BATCH) -> Iterator[tuple[int, int
     """Ranges of ``texts`` with about ``most`` tokens each."""
     at = size = 0
     for i, t in enumerate(texts):
-        size += len(t) // 2
+        size += len(t) // 4
         if size >= most or i == len(texts) - 1:
             yield at, i + 1
             at, size = i + 1, 0
@@ -183,7 +268,7 @@ def word_counts(blocks: DataFrame) -> DataFrame:
     return blocks.where("word IS NOT NULL").selectExpr(
         "block",
         "slot",
-        "cast(crc32(word) & 255 AS int) AS code",
+        f"cast(crc32(word) & {(1 << HASH) - 1} AS int) AS code",
         f"sum(n) {over} AS count",
         f"(max(struct(n, lang)) {over}).lang AS lang",
         f"block = min(block) {over} AS first",
@@ -199,15 +284,20 @@ def word_class(tokens: int, languages: list[str]) -> Column:
     return F.when(F.col("count") > 0, language * 3 + band).otherwise(UNSEEN)
 
 
-def encode(blocks: DataFrame, words: DataFrame, tokens: int, types: int, rest: np.ndarray) -> DataFrame:
-    """Join each block's documents with its words: base score, in-class score and context codes."""
+def encode(blocks: DataFrame, words: DataFrame, tokens: int, types: int, sums: np.ndarray) -> DataFrame:
+    """Join each block's documents with its words: base score, codes, and the words' share among those alike.
+
+    ``sums`` has the words' counts, each plus one, by class and 8 bits of the hash.
+    """
+    known = 1 - 1 / (1 + sums.sum(axis=1, keepdims=True))  # the rest is for unseen words
+    known = np.log10(np.maximum(known, 1e-300) / np.maximum(sums, 1))
 
     def run(docs: pa.Table, own: pa.Table) -> pa.Table:
         order = np.argsort(own["slot"].to_numpy())
         count, klass, code = (own[c].to_numpy()[order] for c in ("count", "class", "code"))
-        codes = (klass << 8 | code).astype("<u2")
+        codes = (klass << HASH | code).astype("<u4")
         base = np.log10((count + 1) / (tokens + types + 1))
-        inside = np.where(count > 0, np.log10((count + 1) / rest[np.minimum(klass, CLASSES - 1)]), 0.0)
+        inside = np.where(count > 0, np.log10(count + 1) + known[np.minimum(klass, CLASSES - 1), code & 255], 0.0)
         ids = [np.frombuffer(t, "<u4") for t in docs["tokens"].to_pylist()]
         return pa.table(
             {
@@ -236,30 +326,37 @@ def _summed(parts: DataFrame, *keys: str) -> DataFrame:
     return parts.groupBy(*keys).applyInArrow(add, ", ".join([*(f"{k} int" for k in keys), "values binary"]))
 
 
-def fit(texts: DataFrame, share: np.ndarray, rounds: int = ROUNDS) -> np.ndarray:
-    """Train class weights on all training texts; each round is one pass and one update.
+def usual_digits(sums: np.ndarray) -> np.ndarray:
+    """Log probabilities of words' digits without context: first digits by class, then second ones by both."""
+    both = np.zeros((16, DIGITS, DIGITS))
+    both[:CLASSES] = sums.reshape(CLASSES, DIGITS, DIGITS)
+    counts = np.concatenate([both.sum(axis=2), both.reshape(-1, DIGITS)]) + 1e-20
+    return np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
+
+
+def fit(texts: DataFrame, share: np.ndarray, sums: np.ndarray, rounds: int = ROUNDS) -> Model:
+    """Train the model on all training texts; each round is one pass and one update.
 
-    Every task sums the gradient of its own texts.  Sums are added up in two steps, so no
-    task gathers those of all others, and the driver gets one array of fixed size.
+    Every task sums up its own texts.  Sums are added in two steps, so no task gathers
+    those of all others, and the driver gets one array of fixed size.
     """
     spark = texts.sparkSession
-    weights = np.tile(np.log(share + 1e-9) / KINDS, (KINDS * CODES, 1)).astype(np.float32)
+    classes = np.tile(np.log(share + 1e-9) / KINDS, (KINDS * CODES, 1)).astype(np.float32)
+    model = Model(classes, np.zeros((WORD_ROWS, DIGITS), np.float32), usual_digits(sums))
     pieces = 64
     for _ in range(rounds):
-        shared = spark.sparkContext.broadcast(weights)
+        shared = spark.sparkContext.broadcast(model)
 
         def rows(batches, shared=shared):
             from pyspark import TaskContext
 
-            total = np.zeros((KINDS * CODES, CLASSES + 1))
-            any_text = False
+            total = None
             for b in batches:
                 for start, end in batches_of(b["codes"]):
-                    codes, starts, _ = laid_out(b["codes"][start:end])
-                    total += gradient(shared.value, codes, starts)
-                    any_text = True
-            if any_text:
-                values = [p.astype(np.float32).tobytes() for p in np.split(total, pieces)]
+                    total = total or Sums()
+                    total.add(shared.value, *laid_out(b["codes"][start:end])[:2])
+            if total:
+                values = [p.tobytes() for p in np.array_split(total.flat(), pieces)]
                 yield {"piece": range(pieces), "task": [TaskContext.get().partitionId() // 64] * pieces, "values": values}
 
         parts = map_rows(texts.where("NOT held_out").select("codes"), rows, "piece int, task int, values binary")
@@ -267,20 +364,22 @@ def fit(texts: DataFrame, share: np.ndarray, rounds: int = ROUNDS) -> np.ndarray
         if not found:
             break
         total = b"".join(bytes(r["values"]) for r in sorted(found, key=lambda r: r["piece"]))
-        weights = step(weights, np.frombuffer(total, np.float32).reshape(-1, CLASSES + 1), share)
-    return weights
+        model = model.updated(np.frombuffer(total, np.float32), share)
+    return model
 
 
-def class_part(weights: np.ndarray, rest: np.ndarray, texts: list[bytes]) -> np.ndarray:
-    """log10 probability that the model's classes add for each text.
+def text_scores(model: Model, rest: np.ndarray, texts: list[bytes]) -> np.ndarray:
+    """log10 probability of each text's classes and digits.
 
-    A word seen in training adds its class's probability.  An unseen one may belong to any
-    class, each of which keeps one part in ``rest`` for it.
+    An unseen word may belong to any class, each of which keeps one part in ``rest`` for it.
     """
     codes, starts, offsets = laid_out(texts)
-    scores = class_scores(weights, features(codes, starts))
-    target = codes >> 8
-    each = scores[np.arange(len(target)), np.minimum(target, CLASSES - 1)].astype(np.float64)
+    back = before(codes, starts)
+    scores = class_scores(model.classes, features(back))
+    target, at = codes >> HASH, np.arange(len(codes))
+    each = scores[at, np.minimum(target, CLASSES - 1)].astype(np.float64)
+    for digit, _, chances in digit_scores(model.words, model.usual, codes, back):
+        each += chances[at, digit]
     unseen = target == UNSEEN
     each[unseen] = np.log((np.exp(scores[unseen]) / rest).sum(axis=1))
     return np.add.reduceat(each, offsets) / np.log(10)
@@ -291,9 +390,10 @@ def score_texts(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
 
     Documents whose crc32 of doc_id leaves 2 when divided by 7 are held out from learning.
     Tokens are words, lower-cased in A-Z, and one end.  ``base_score`` is the add-one
-    unigram probability.  ``score`` is that of a maximum-entropy model: the class of each
-    word given hashed n-gram and skip features of the words before it, times the word's
-    add-one probability in its class.  Both cover the seen words and one unseen one.
+    unigram probability.  ``score`` is that of a maximum-entropy model: hashed n-gram and skip
+    features of the words before it predict each word's class, then two digits of the word's
+    hash within the class; words that share these are told apart by their counts plus one.
+    Both scores cover the seen words and one unseen one.
 
     Returns doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score.  Null and
     empty texts are one end token.  A null doc_id counts as empty text, a null language as
@@ -307,17 +407,18 @@ def score_texts(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     tokens, types = (v or 0 for v in by_lang.agg(F.sum("n"), F.sum("types")).first())
     languages = [r["lang"] for r in by_lang.orderBy(F.desc("n"), "lang").limit(LANGUAGES).collect()]
     words = words.withColumn("class", word_class(tokens, languages))
-    sizes = words.where("first AND count > 0").groupBy("class").agg(F.sum("count").alias("n"), F.count("*").alias("types"))
-    share, rest = np.zeros(CLASSES), np.ones(CLASSES)
-    for r in sizes.collect():
-        share[r["class"]] = r["n"] / tokens
-        rest[r["class"]] += r["n"] + r["types"]
-    texts = stored(encode(blocks, words.drop("lang", "first"), tokens, types, rest), "texts")
-    model = docs.sparkSession.sparkContext.broadcast(fit(texts, share, rounds))
+    alike = words.where("first AND count > 0").groupBy("class", F.expr("code & 255").alias("hash"))
+    share, sums = np.zeros(CLASSES), np.zeros((CLASSES, DIGITS * DIGITS))
+    for r in alike.agg(F.sum("count").alias("n"), F.count("*").alias("types")).collect():  # a row per class and hash
+        share[r["class"]] += r["n"] / tokens
+        sums[r["class"], r["hash"]] = r["n"] + r["types"]
+    rest = 1 + sums.sum(axis=1)
+    texts = stored(encode(blocks, words.drop("lang", "first"), tokens, types, sums), "texts")
+    model = docs.sparkSession.sparkContext.broadcast(fit(texts, share, sums, rounds))
 
     def rows(batches):
         for b in batches:
-            parts = [class_part(model.value, rest, b["codes"][i:j]) for i, j in batches_of(b["codes"])]
+            parts = [text_scores(model.value, rest, b["codes"][i:j]) for i, j in batches_of(b["codes"])]
             score = np.concatenate(parts) + np.array(b["inside"]) if parts else []
             yield {k: b[k] for k in ("doc_id", "held_out", "n_tokens", "n_known", "base_score")} | {
                 "train_tokens": [tokens] * len(score), "score": score
