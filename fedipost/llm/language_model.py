@@ -34,7 +34,7 @@ LIMIT = 10.0  # of a weight, either way
 ROUNDS = 2
 RATE = 0.7
 BLOCK_BYTES = 16 << 20
-BATCH = 1 << 18
+BATCH = 1 << 16
 
 
 def before(codes: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
