@@ -244,3 +244,8 @@ def test_large_emoji_tables_take_the_join_path(spark, small, monkeypatch):
     assert sorted(map(tuple, words.emoji_usage(spark, small).collect())) == base_usage
     assert sorted(map(tuple, words.emoji_usage_by_topic(spark, small).collect())) == base_topic
     assert _by_key(words.convert_emojis(spark, small)) == base_conv
+
+
+def test_frequent_tokens_are_not_sorted_for_their_tags(spark, small):
+    plan = words.tag_parts_of_speech(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin [token" in plan and "SortMergeJoin [token" not in plan
