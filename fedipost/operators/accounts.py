@@ -33,7 +33,9 @@ def coordinated_accounts(current: DataFrame, length: int = PASSAGE_WORDS, minute
     rows = current.where(F.col("content").isNotNull() & F.col("account.id").isNotNull() & created.isNotNull())
     words = message_words("content").alias("words")
     messages = stored(rows.select("id", F.col("account.id").alias("account_id"), F.unix_micros(created).alias("at"), words), "messages")
-    shared = stored(shared_passages(messages, length, 2), "shared-passages")
+    # From here on passages are only compared, so their digests do, which take less room.
+    shared = shared_passages(messages, length, 2).withColumn("passage", F.unhex(F.md5("passage")))
+    shared = stored(shared, "shared-passages")
     same = shared.groupBy("passage").agg(F.count("*").alias("n"), F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("ids"))
     compared = same.groupBy("n", "ids").agg(F.min("passage").alias("passage"), F.count("*").alias("passages"))
     slot = F.floor((F.col("at") - F.pmod("at", F.lit(span))) / span)
@@ -45,11 +47,14 @@ def coordinated_accounts(current: DataFrame, length: int = PASSAGE_WORDS, minute
         (F.col("account_id") != F.col("other")) & (F.col("first") - F.col("other_last") <= span)
     )
     found = posted.join(earlier.select("passage", "other", "other_last", "s.*"), ["passage", "slot"]).where(near)
+    found = stored(found.select("passage", "passages", "account_id", "other"), "links")
     ways = F.array(F.struct(F.col("account_id").alias("a"), F.col("other").alias("b")), F.struct(F.col("other").alias("a"), F.col("account_id").alias("b")))
-    links = stored(found.select("passage", "passages", F.explode(ways).alias("w")).select("passage", "passages", "w.*"), "links")
-    pairs = stored(links.select("a", "b").distinct(), "linked-accounts")
+    links = found.select("passage", "passages", F.explode(ways).alias("w")).select("passage", "passages", "w.*")
+    linked = found.select(F.least("account_id", "other").alias("a"), F.greatest("account_id", "other").alias("b")).distinct()
+    linked = stored(linked, "linked-accounts")
+    pairs = linked.unionByName(linked.select(F.col("b").alias("a"), F.col("a").alias("b")))
     passages = links.select("a", "passage", "passages").distinct().groupBy("a").agg(F.sum("passages").alias("shared_passages"))
-    groups = components(pairs.where("a < b"))
+    groups = components(linked)
     sizes = groups.groupBy("root").agg(F.count("*").alias("group_size"))
     return (
         groups.join(sizes, "root")

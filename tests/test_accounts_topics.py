@@ -17,6 +17,7 @@ from fedipost.operators.passages import message_words
 from fedipost.operators.statuses import merge_status_edits, parse_instant
 from fedipost.operators.topics import discover_topics
 from fedipost.plans import timelines
+from fedipost.session import stored
 
 
 def roots(links):
@@ -153,3 +154,12 @@ def test_topics_find_planted_subjects(spark):
     topic = [rows[i]["topic"] for i in range(800)]
     mixed = rng.sample(topic, 800)
     assert information([(t, w) for t, p in zip(topic, posts) for w in p[2]]) > 1.3 * information([(t, w) for t, p in zip(mixed, posts) for w in p[2]])
+
+
+
+def test_coordination_stores_passages_as_digests(spark, small):
+    kinds = {}
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("fedipost.operators.accounts.stored", lambda df, purpose: kinds.update({purpose: dict(df.dtypes)}) or stored(df, purpose))
+        timelines.coordinated_accounts(spark, small)
+    assert {k["passage"] for k in kinds.values() if "passage" in k} == {"binary"}
