@@ -35,6 +35,8 @@ ROUNDS = 2
 RATE = 0.7
 BLOCK_BYTES = 16 << 20
 BATCH = 1 << 16
+# Tokens a training task reads at least, once all cores have work: every task writes sums of 9 MB.
+TASK_TOKENS = 1 << 24
 
 
 def before(codes: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
@@ -344,6 +346,8 @@ def fit(texts: DataFrame, share: np.ndarray, sums: np.ndarray, rounds: int = ROU
     classes = np.tile(np.log(share + 1e-9) / KINDS, (KINDS * CODES, 1)).astype(np.float32)
     model = Model(classes, np.zeros((WORD_ROWS, DIGITS), np.float32), usual_digits(sums))
     pieces = 64
+    tasks = max(2 * spark.sparkContext.defaultParallelism, int(sums.sum()) // TASK_TOKENS)
+    training = texts.where("NOT held_out").select("codes").coalesce(tasks)
     for _ in range(rounds):
         shared = spark.sparkContext.broadcast(model)
 
@@ -359,7 +363,7 @@ def fit(texts: DataFrame, share: np.ndarray, sums: np.ndarray, rounds: int = ROU
                 values = [p.tobytes() for p in np.array_split(total.flat(), pieces)]
                 yield {"piece": range(pieces), "task": [TaskContext.get().partitionId() // 64] * pieces, "values": values}
 
-        parts = map_rows(texts.where("NOT held_out").select("codes"), rows, "piece int, task int, values binary")
+        parts = map_rows(training, rows, "piece int, task int, values binary")
         found = _summed(_summed(parts, "piece", "task"), "piece").collect()
         if not found:
             break
