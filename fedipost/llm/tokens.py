@@ -67,8 +67,8 @@ class WordEncoder:
         return [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
     def _encode_new(self, tokenizer, words: list[bytes]) -> None:
-        for at in range(0, len(words), 20_000):
-            part = words[at : at + 20_000]
+        for at in range(0, len(words), 5_000):
+            part = words[at : at + 5_000]
             self.memo.update(zip(part, self._ids(tokenizer, [w.decode() for w in part]), strict=True))
 
     def learn(self, texts: list[list[bytes]]) -> None:
@@ -94,7 +94,7 @@ class WordEncoder:
         memo = self.memo
         memo.update([(w, memo[core] + memo[mark] if mark else memo[core]) for w, core, mark in marked])
 
-    def encode(self, texts: list[str], block: int = 4 << 20):
+    def encode(self, texts: list[str], block: int = 1 << 20):
         """The ids of each text as an array of 32-bit numbers, in order."""
         at = 0
         while at < len(texts):
