@@ -4,6 +4,8 @@ A topic is a distribution over terms.  Posts move to the topic that makes their
 likely, then the topics are counted again, until hardly any post moves.  This raises the
 mutual information between topics and terms in every round.  Weights are rounded to
 integers, so neither the order of rows nor the number of partitions changes a result.
+The lists' topics are joined by shuffles: they grow with the posts, and broadcasting them in
+every round would send them all through the driver each time.
 """
 
 from __future__ import annotations
@@ -25,9 +27,9 @@ LEAST = 0.02
 def _weights(tokens: DataFrame, topics: DataFrame, k: int) -> DataFrame:
     """Each term's log probability in every topic, in thousandths."""
     sums = [F.sum(F.when(F.col("topic") == i, F.col("n"))).alias(f"n{i}") for i in range(k)]
-    counts = stored(tokens.join(topics, "list").groupBy("term").agg(*sums).fillna(0), "topic-terms")
+    counts = stored(tokens.join(topics.hint("shuffle_hash"), "list").groupBy("term").agg(*sums).fillna(0), "topic-terms")
     total = counts.agg(F.count("*"), *(F.sum(f"n{i}") for i in range(k))).first()
-    logs = (F.round(1000 * F.log((F.col(f"n{i}") + 0.1) / F.lit(total[i + 1] + 0.1 * total[0]))).cast("long") for i in range(k))
+    logs = (F.round(1000 * F.log((F.col(f"n{i}") + 0.1) / F.lit(total[i + 1] + 0.1 * total[0]))).cast("int") for i in range(k))
     return counts.select("term", F.array(*logs).alias("weights"))
 
 
@@ -62,11 +64,13 @@ def discover_topics(posts: DataFrame, terms: Column | str, k: int = TOPICS, roun
     lists = rows.where("_list IS NOT NULL").groupBy(F.col("_list").alias("list")).agg(F.count("*").alias("posts"))
     tokens = words.groupBy("list", "term").agg(F.count("*").alias("n")).join(lists, "list")
     tokens = stored(tokens.select("list", "term", "n", (F.col("n") / F.col("posts")).cast("long").alias("repeats")), "topic-tokens")
+    # Learning needs no text: weights by 64-bit hashes of the terms take a fraction of the room when broadcast.
+    coded = tokens.withColumn("term", F.xxhash64("term"))
     topics = stored(lists.select("list", F.pmod(F.xxhash64("list"), F.lit(k)).cast("int").alias("topic")), "topics")
     number = topics.count()
     for i in range(rounds):
-        found = stored(_best(tokens, _weights(tokens, topics, k), k), "topics")
-        moved = found.join(topics.withColumnRenamed("topic", "before"), "list").where("topic != before").count()
+        found = stored(_best(coded, _weights(coded, topics, k), k), "topics")
+        moved = found.join(topics.withColumnRenamed("topic", "before").hint("shuffle_hash"), "list").where("topic != before").count()
         topics, again = _refilled(found, k, i) if i < rounds - 1 else (found, False)
         if moved <= SETTLED * number and not again:
             break

@@ -15,7 +15,7 @@ from fedipost.operators.accounts import coordinated_accounts, influential_accoun
 from fedipost.operators.graph import components
 from fedipost.operators.passages import message_words
 from fedipost.operators.statuses import merge_status_edits, parse_instant
-from fedipost.operators.topics import discover_topics
+from fedipost.operators.topics import _weights, discover_topics
 from fedipost.plans import timelines
 from fedipost.session import stored
 
@@ -156,6 +156,15 @@ def test_topics_find_planted_subjects(spark):
     assert information([(t, w) for t, p in zip(topic, posts) for w in p[2]]) > 1.3 * information([(t, w) for t, p in zip(mixed, posts) for w in p[2]])
 
 
+def test_topics_of_posts_are_not_broadcast(spark):
+    tokens = spark.createDataFrame([(1, "a", 2, 2)], "list long, term string, n long, repeats long")
+    topics = spark.createDataFrame([(1, 0)], "list long, topic int")
+    with pytest.MonkeyPatch.context() as patch:
+        plans = []
+        patch.setattr("fedipost.operators.topics.stored", lambda df, purpose: plans.append(df._jdf.queryExecution().executedPlan().toString()) or df)
+        _weights(tokens, topics, 2)
+    assert "ShuffledHashJoin" in plans[0] and "Broadcast" not in plans[0]
+
 
 def test_coordination_stores_passages_as_digests(spark, small):
     kinds = {}
