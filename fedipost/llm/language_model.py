@@ -35,6 +35,8 @@ ROUNDS = 2
 RATE = 0.7
 BLOCK_BYTES = 16 << 20
 BATCH = 1 << 16
+# Tokens scored at a time: their values for all classes or digits stay in a core's cache.
+SLICE = 1 << 12
 # Tokens a training task reads at least, once all cores have work: every task writes sums of 9 MB.
 TASK_TOKENS = 1 << 24
 
@@ -69,9 +71,9 @@ def log_softmax(logits: np.ndarray) -> np.ndarray:
 
 def class_scores(weights: np.ndarray, found: np.ndarray) -> np.ndarray:
     """Log probability (natural) of each class for each token: a softmax over summed weights."""
-    logits = weights[found[0]]
+    logits = weights.take(found[0], axis=0)
     for row in found[1:]:
-        logits += weights[row]
+        logits += weights.take(row, axis=0)
     return log_softmax(logits)
 
 
@@ -89,19 +91,18 @@ def digit_scores(
             (((c * 2654435761) ^ (node * WORD_KINDS + k) * 2246822519) * 3266489917 >> 16).astype(np.uint16)
             for k, c in enumerate(contexts)
         ]
-        logits = usual[node]
+        logits = usual.take(node, axis=0)
         for row in rows:
-            logits += weights[row]
+            logits += weights.take(row, axis=0)
         yield digit, rows, log_softmax(logits)
 
 
-def add_rows(total: np.ndarray, found: Iterable[np.ndarray], values: np.ndarray) -> None:
-    """Add each row of ``values`` to the columns of ``total`` that each array of ``found`` names."""
-    columns = np.ascontiguousarray(values.T, np.float64)
-    for row in found:
-        row = row.astype(np.intp)
-        for sums, column in zip(total, columns, strict=True):
-            sums += np.bincount(row, column, len(sums))
+def add_columns(total: np.ndarray, found: Iterable[np.ndarray], values: np.ndarray) -> None:
+    """Add each column of ``values`` to the columns of ``total`` that each array of ``found`` names."""
+    for at in found:
+        at = at.astype(np.intp)
+        for sums, row in zip(total, values, strict=True):
+            sums += np.bincount(at, row, len(sums))
 
 
 class Sums:
@@ -116,21 +117,27 @@ class Sums:
         back = before(codes, starts)
         seen = codes >> HASH != UNSEEN
         codes, back = codes[seen], [b[seen] for b in back]
-        target, at = codes >> HASH, np.arange(len(codes))
         found = features(back)
-        scores = class_scores(model.classes, found)
-        errors = np.ones((len(codes), CLASSES + 1), np.float32)
-        errors[:, :-1] = -np.exp(scores)
-        errors[at, target] += 1
-        add_rows(self.classes, found, errors)
-        for digit, rows, scores in digit_scores(model.words, model.usual, codes, back):
-            add_rows(self.expected, rows, np.exp(scores))
-            if model.observed is None:
-                for row in rows:
-                    self.observed += np.bincount(row * np.int64(DIGITS) + digit, minlength=len(self.observed))
+        errors = np.ones((CLASSES + 1, len(codes)), np.float32)
+        expected = np.empty((2, DIGITS, len(codes)), np.float32)
+        rows = np.empty((2, WORD_KINDS, len(codes)), np.uint16)
+        for start in range(0, len(codes), SLICE):
+            part = slice(start, start + SLICE)
+            wrong = -np.exp(class_scores(model.classes, found[:, part]))
+            wrong[np.arange(len(wrong)), codes[part] >> HASH] += 1
+            errors[:-1, part] = wrong.T
+            for i, (digit, own, scores) in enumerate(digit_scores(model.words, model.usual, codes[part], [b[part] for b in back])):
+                expected[i, :, part] = np.exp(scores).T
+                rows[i, :, part] = own
+                if model.observed is None:
+                    for row in own:
+                        np.add.at(self.observed, row * np.int64(DIGITS) + digit, 1)
+        add_columns(self.classes, found, errors)
+        for own, values in zip(rows, expected, strict=True):
+            add_columns(self.expected, own, values)
 
     def flat(self) -> np.ndarray:
-        return np.concatenate([a.ravel() for a in (self.classes.T, self.expected.T, self.observed)]).astype(np.float32)
+        return np.concatenate([a.astype(np.float32).ravel() for a in (self.classes.T, self.expected.T, self.observed)])
 
 
 @dataclass
