@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 
+from fedipost.operators.language import detect_language
 from fedipost.plans import corpus, io, language, post_text, replies, spelling, timelines, words
 
 
@@ -97,3 +98,14 @@ def test_stop_word_lists_of_any_size_give_the_same_rows(spark, odd, monkeypatch,
 def test_one_timeline_is_cut_before_it_is_merged(spark, small):
     text = plan(timelines.collect_timeline(spark, small))
     assert "TakeOrderedAndProject" in text and "hashpartitioning" not in text
+
+
+def test_merged_words_are_computed_once(spark, small):
+    assert "Window" not in plan(spelling.fix_word_boundaries(spark, small))
+
+
+def test_language_join_keeps_one_row_per_trigram(spark):
+    profiles = spark.createDataFrame([("en", "abc"), ("fr", "abc")], "lang string, gram string").selectExpr("*", "-1L AS log_prob", "-2L AS unseen_log_prob")
+    found = detect_language(spark.createDataFrame([(1, "abc")], "id int, text string"), profiles, ["id"], "text")
+    assert "partial_sum(d_1#" in plan(found)  # a column for each language, not a row
+    assert [tuple(r) for r in found.collect()] == [(1, "en")]
